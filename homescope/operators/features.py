@@ -69,25 +69,33 @@ def encode_with_fallback(df: DataFrame, table: DataFrame, key_col: str, out: str
     return joined.withColumn(out, F.coalesce(F.col(out), mean))
 
 
-def group_stat_encode(df: DataFrame, lookups: DataFrame) -> DataFrame:
+def fill_with_means(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Replace NULLs of each column by that column's mean over ``df``.
+
+    All means come from one aggregate row, evaluated once as a scalar subquery.
+    """
+    means = df.agg(F.struct(*[F.avg(c).alias(c) for c in cols]).alias("m")).scalar()
+    return df.select(*[F.coalesce(F.col(c), means[c]).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+GROUP_STAT_SPECS = [("subzone_price", "subzone", "mean_subzone_price"),
+                    ("subzone_sqft", "subzone", "mean_subzone_sqft"),
+                    ("property_sqft", "property_type", "mean_property_sqft"),
+                    ("planning_sqft", "planning_area", "mean_planning_sqft")]
+
+
+def group_stat_encode(df: DataFrame, lookups: DataFrame, fallback: bool = True) -> DataFrame:
     """Mean price and size of each row's subzone, type and planning area."""
-    specs = [("subzone_price", "subzone", "mean_subzone_price"),
-             ("subzone_sqft", "subzone", "mean_subzone_sqft"),
-             ("property_sqft", "property_type", "mean_property_sqft"),
-             ("planning_sqft", "planning_area", "mean_planning_sqft")]
     out = df
-    for name, key, col in specs:
+    for name, key, col in GROUP_STAT_SPECS:
         out = out.join(lookup(lookups, name, key, col), key, "left")
-    means = out.agg(*[F.avg(col).alias(col) for _, _, col in specs])
-    for _, _, col in specs:
-        out = out.withColumn(col, F.coalesce(F.col(col), means.select(col).scalar()))
-    return out
+    return fill_with_means(out, [c for _, _, c in GROUP_STAT_SPECS]) if fallback else out
 
 
-def target_encode(df: DataFrame, lookups: DataFrame) -> DataFrame:
+def target_encode(df: DataFrame, lookups: DataFrame, fallback: bool = True) -> DataFrame:
     """Unsmoothed mean price by planning area (with fallback) and by type (without)."""
     out = encode_with_fallback(df, lookup(lookups, "planning_price", "planning_area", "planning_area_mean"),
-                               "planning_area", "planning_area_mean")
+                               "planning_area", "planning_area_mean", fallback)
     return out.join(lookup(lookups, "property_price", "property_type", "mean_property_type"),
                     "property_type", "left")
 
@@ -100,11 +108,11 @@ def area_density(df: DataFrame, subzones: DataFrame) -> DataFrame:
     return df.join(density, "planning_area", "left")
 
 
-def mall_count(df: DataFrame, facilities: DataFrame) -> DataFrame:
+def mall_count(df: DataFrame, facilities: DataFrame, fallback: bool = True) -> DataFrame:
     """Malls in each row's planning area; areas without a mall get the mean."""
     counts = (facilities.where(F.col("kind") == "mall")
               .groupBy("planning_area").agg(F.count(F.lit(1)).cast("double").alias("num_shopping_malls")))
-    return encode_with_fallback(df, counts, "planning_area", "num_shopping_malls")
+    return encode_with_fallback(df, counts, "planning_area", "num_shopping_malls", fallback)
 
 
 def lease_features(df: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
@@ -161,7 +169,7 @@ def parse_quoted_km(col: Column) -> Column:
     return F.when(body.rlike(number), body.try_cast("double"))
 
 
-def nearest_quoted_distance(df: DataFrame, quotes: DataFrame) -> DataFrame:
+def nearest_quoted_distance(df: DataFrame, quotes: DataFrame, fallback: bool = True) -> DataFrame:
     """Smallest parsed quote at each row's exact (lat, lng), mean fallback.
 
     Quotes are parsed, then reduced to one minimum per coordinate before the
@@ -172,8 +180,7 @@ def nearest_quoted_distance(df: DataFrame, quotes: DataFrame) -> DataFrame:
                  .where(F.col("d").isNotNull())
                  .groupBy("lat", "lng").agg(F.min("d").alias("distance")))
     joined = df.join(per_point, ["lat", "lng"], "left")
-    mean = joined.agg(F.avg("distance")).scalar()
-    return joined.withColumn("distance", F.coalesce(F.col("distance"), mean))
+    return fill_with_means(joined, ["distance"]) if fallback else joined
 
 
 def factorize(df: DataFrame, col: str, order_key: str, out: str = "code") -> DataFrame:
