@@ -190,3 +190,269 @@ ORACLES = {
     "nearest_station_distance": NEAREST_STATION_DISTANCE_SQL,
     "property_type_counts": PROPERTY_TYPE_COUNTS_SQL,
 }
+
+CLEAN_TYPE = """replace(replace(regexp_replace(regexp_replace(lower(property_type), '[0-9] room.', '', 'g'),
+                                       '^\\s+|\\s+$', '', 'g'), 'land only', 'landed'), 'shophouse', 'walk-up')"""
+CLEAN_TENURE = """CASE WHEN tenure LIKE '1%' THEN '99-year leasehold'
+                       WHEN length(tenure) = 18 THEN 'freehold' ELSE tenure END"""
+
+LISTING_IMPUTE_SQL = f"""
+WITH {CURRENT_LISTINGS},
+c AS (
+  SELECT listing_id, {CLEAN_TYPE} AS property_type, {CLEAN_TENURE} AS tenure0, num_beds, num_baths,
+         built_year, total_num_units, subzone
+  FROM cur
+),
+t1 AS (
+  SELECT *, coalesce(tenure0, CASE WHEN property_type IN ('hdb', 'hdb executive') THEN '99-year leasehold' END)
+           AS tenure1
+  FROM c
+),
+freq AS (
+  SELECT property_type, tenure1 AS t, count(*) AS n FROM t1
+  WHERE property_type IS NOT NULL AND tenure1 IS NOT NULL GROUP BY 1, 2
+),
+modes AS (SELECT property_type, first(t ORDER BY n DESC, t) AS mt FROM freq GROUP BY 1),
+st AS (SELECT property_type, median(num_beds) AS mb, median(num_baths) AS mba FROM t1
+       WHERE property_type IS NOT NULL GROUP BY 1),
+sy AS (SELECT subzone, median(built_year) AS my FROM t1 WHERE subzone IS NOT NULL GROUP BY 1)
+SELECT t1.listing_id, t1.property_type, coalesce(t1.tenure1, modes.mt) AS tenure,
+       coalesce(t1.num_beds, st.mb) AS num_beds, coalesce(t1.num_baths, st.mba) AS num_baths,
+       coalesce(t1.built_year, sy.my, 2022) AS built_year,
+       coalesce(t1.total_num_units, (SELECT avg(total_num_units) FROM t1)) AS total_num_units
+FROM t1 LEFT JOIN modes ON t1.property_type = modes.property_type
+        LEFT JOIN st ON t1.property_type = st.property_type
+        LEFT JOIN sy ON t1.subzone = sy.subzone
+"""
+
+ADDRESS_CORRECTION_SQL = f"""
+WITH {CURRENT_LISTINGS}
+SELECT c.listing_id,
+       CASE WHEN f.address IS NOT NULL THEN f.lat ELSE c.lat END AS lat,
+       CASE WHEN f.address IS NOT NULL THEN f.lng ELSE c.lng END AS lng,
+       coalesce(c.subzone, f.subzone) AS subzone, coalesce(c.planning_area, f.planning_area) AS planning_area
+FROM cur c LEFT JOIN address_fixes f ON c.address = f.address
+"""
+
+PRICED_CLEAN = f"""
+c AS (SELECT listing_id, {CLEAN_TYPE} AS property_type, subzone, planning_area, price, size_sqft FROM cur),
+p AS (SELECT * FROM c WHERE price > 0)"""
+
+GROUP_STAT_ENCODE_SQL = f"""
+WITH {CURRENT_LISTINGS}, {PRICED_CLEAN},
+sp AS (SELECT subzone, avg(price) AS v FROM p WHERE subzone IS NOT NULL GROUP BY 1),
+ss AS (SELECT subzone, avg(size_sqft) AS v FROM p WHERE subzone IS NOT NULL GROUP BY 1),
+ps AS (SELECT property_type, avg(size_sqft) AS v FROM p WHERE property_type IS NOT NULL GROUP BY 1),
+pl AS (SELECT planning_area, avg(size_sqft) AS v FROM p WHERE planning_area IS NOT NULL GROUP BY 1),
+j AS (
+  SELECT c.listing_id, sp.v AS a, ss.v AS b, ps.v AS d, pl.v AS e
+  FROM c LEFT JOIN sp ON c.subzone = sp.subzone LEFT JOIN ss ON c.subzone = ss.subzone
+         LEFT JOIN ps ON c.property_type = ps.property_type LEFT JOIN pl ON c.planning_area = pl.planning_area
+)
+SELECT listing_id, coalesce(a, (SELECT avg(a) FROM j)) AS mean_subzone_price,
+       coalesce(b, (SELECT avg(b) FROM j)) AS mean_subzone_sqft,
+       coalesce(d, (SELECT avg(d) FROM j)) AS mean_property_sqft,
+       coalesce(e, (SELECT avg(e) FROM j)) AS mean_planning_sqft
+FROM j
+"""
+
+TARGET_ENCODE_SQL = f"""
+WITH {CURRENT_LISTINGS}, {PRICED_CLEAN},
+pa AS (SELECT planning_area, avg(price) AS v FROM p WHERE planning_area IS NOT NULL GROUP BY 1),
+pt AS (SELECT property_type, avg(price) AS v FROM p WHERE property_type IS NOT NULL GROUP BY 1),
+j AS (SELECT c.listing_id, pa.v AS a, pt.v AS b FROM c LEFT JOIN pa ON c.planning_area = pa.planning_area
+      LEFT JOIN pt ON c.property_type = pt.property_type)
+SELECT listing_id, coalesce(a, (SELECT avg(a) FROM j)) AS planning_area_mean, b AS mean_property_type FROM j
+"""
+
+BANDS = """
+  CASE WHEN built_year > 2022 THEN 'New' ELSE 'Resale' END AS sales_type,
+  CASE WHEN price IS NULL OR isnan(price) OR price <= 0 THEN NULL WHEN price <= 300000 THEN 'Below 300K'
+       WHEN price <= 500000 THEN '300K-500K' WHEN price <= 700000 THEN '500K-700K'
+       WHEN price <= 900000 THEN '700K-900K' ELSE 'Above 900K' END AS price_cat,
+  CASE WHEN size_sqft IS NULL OR isnan(size_sqft) OR size_sqft <= 0 THEN NULL WHEN size_sqft <= 2000 THEN 'Below 2000'
+       WHEN size_sqft <= 5000 THEN '2000-5000' WHEN size_sqft <= 8000 THEN '5000-8000'
+       WHEN size_sqft <= 10000 THEN '8000-10000' ELSE 'Above 10000' END AS size_cat,
+  CASE WHEN r IS NULL OR isnan(r) OR r <= 0 THEN NULL WHEN r <= 60 THEN 'Below 60' WHEN r <= 70 THEN '60-70'
+       WHEN r <= 80 THEN '70-80' WHEN r <= 90 THEN '80-90' WHEN r <= 99 THEN '90-99'
+       WHEN r <= 999 THEN 'Non-HDB' END AS lease_cat"""
+
+BANDED = f"""
+b0 AS (SELECT *, {CLEAN_TYPE} AS ptype FROM cur),
+b1 AS (SELECT *, CASE WHEN ptype = 'hdb' THEN built_year + 99 - 2022 ELSE 999 END AS r FROM b0),
+banded AS (SELECT listing_id, lat, lng, {BANDS} FROM b1)"""
+
+LISTING_BANDS_SQL = f"""
+WITH {CURRENT_LISTINGS}, {BANDED}
+SELECT listing_id, sales_type, price_cat, size_cat, lease_cat FROM banded
+"""
+
+WHOLE = "CAST(trunc({0}) AS BIGINT)::VARCHAR"
+
+LISTING_TRANSACTIONS_SQL = f"""
+WITH {CURRENT_LISTINGS},
+m AS (SELECT planning_area, count(*)::DOUBLE AS n FROM facilities WHERE kind = 'mall' GROUP BY 1),
+j AS (SELECT cur.*, m.n FROM cur LEFT JOIN m USING (planning_area)),
+k AS (SELECT *, coalesce(n, (SELECT avg(n) FROM j)) AS malls, size_sqft / (num_beds + num_baths) AS spr FROM j)
+SELECT listing_id, list_sort(list_distinct(list_filter([
+  CASE WHEN spr > 0 AND spr <= 2900 THEN 'size_per_room_binned_str_' || CAST(ceil(spr / 100) AS BIGINT)::VARCHAR END,
+  'num_baths_' || {WHOLE.format('num_baths')},
+  'num_beds_' || {WHOLE.format('num_beds')},
+  'size_sqft_' || {WHOLE.format('size_sqft')},
+  'num_shopping_malls_' || {WHOLE.format('malls')}], lambda x: x IS NOT NULL))) AS items
+FROM k
+"""
+
+DESCRIBE_NUMERIC_SQL = f"""
+WITH {CURRENT_LISTINGS},
+u AS (UNPIVOT (SELECT built_year, num_beds, num_baths, size_sqft, total_num_units, price FROM cur)
+      ON built_year, num_beds, num_baths, size_sqft, total_num_units, price INTO NAME column_name VALUE v)
+SELECT column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM u GROUP BY 1
+"""
+
+BOX_STATS_SQL = f"""
+WITH {CURRENT_LISTINGS},
+u AS (UNPIVOT (SELECT price, size_sqft FROM cur) ON price, size_sqft INTO NAME column_name VALUE v),
+q AS (SELECT column_name, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3 FROM u GROUP BY 1),
+f AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.column_name, q1, q3, iqr, min(v) FILTER (WHERE v >= lo) AS lower_whisker,
+       max(v) FILTER (WHERE v <= hi) AS upper_whisker, count(*) FILTER (WHERE v < lo OR v > hi) AS outliers
+FROM u JOIN f USING (column_name) GROUP BY f.column_name, q1, q3, iqr
+"""
+
+FACTORIZE_CODES_SQL = f"""
+WITH {CURRENT_LISTINGS},
+f AS (SELECT property_type, min(listing_id) AS m FROM cur WHERE property_type IS NOT NULL GROUP BY 1),
+r AS (SELECT property_type, (row_number() OVER (ORDER BY m, property_type) - 1)::INTEGER AS code FROM f)
+SELECT cur.listing_id, coalesce(r.code, -1) AS code FROM cur LEFT JOIN r ON cur.property_type = r.property_type
+"""
+
+TRIAL_REPORT_SQL = """
+WITH t AS (SELECT DISTINCT ON (study, trial) * FROM trials)
+SELECT study, count(*) FILTER (WHERE state = 'COMPLETE') AS completed,
+       count(*) FILTER (WHERE state <> 'COMPLETE') AS failed,
+       arg_min(trial, (value, trial)) FILTER (WHERE state = 'COMPLETE' AND value IS NOT NULL) AS best_trial,
+       min(value) FILTER (WHERE state = 'COMPLETE' AND value IS NOT NULL) AS best_value,
+       arg_min(params, (value, trial)) FILTER (WHERE state = 'COMPLETE' AND value IS NOT NULL) AS best_params
+FROM t GROUP BY study
+"""
+
+UNCOVERED_SHARE_SQL = f"""
+WITH {CURRENT_LISTINGS},
+p AS (SELECT listing_id, {MERCATOR} FROM cur WHERE lat IS NOT NULL AND lng IS NOT NULL),
+h AS (SELECT {MERCATOR} FROM facilities WHERE kind = 'hospital' AND lat IS NOT NULL AND lng IS NOT NULL),
+f AS (SELECT (EXISTS (SELECT 1 FROM h WHERE sqrt((h.x - p.x) ^ 2 + (h.y - p.y) ^ 2) < 3000))::INTEGER AS c FROM p)
+SELECT count(*) AS listings, count(*) FILTER (WHERE c = 0) AS uncovered,
+       CASE WHEN count(*) > 0 THEN round_even(100.0 * count(*) FILTER (WHERE c = 0) / count(*), 2) END
+         AS uncovered_pct
+FROM f
+"""
+
+CLUSTERED = """
+ac AS (
+  SELECT c.listing_id, arg_min(a.cluster, ((c.lat - a.lat) ^ 2 + (c.lng - a.lng) ^ 2, a.cluster))::INTEGER AS cluster
+  FROM cur c, area_centroids a WHERE c.lat IS NOT NULL AND c.lng IS NOT NULL GROUP BY 1
+)"""
+
+CLUSTER_PROFILE_SQL = f"""
+WITH {CURRENT_LISTINGS}, {CLUSTERED}
+SELECT ac.cluster, count(*) AS listings, avg(price) AS mean_price, avg(size_sqft) AS mean_size_sqft,
+       avg(num_beds) AS mean_num_beds, avg(num_baths) AS mean_num_baths,
+       avg(CASE WHEN num_beds + num_baths = 0 THEN NULL ELSE size_sqft / (num_beds + num_baths) END)
+         AS mean_size_per_room
+FROM cur JOIN ac USING (listing_id) GROUP BY 1
+"""
+
+PREFERENCE_TOPN_SQL = f"""
+WITH {CURRENT_LISTINGS}, {BANDED}, {CLUSTERED},
+l AS (SELECT b.*, ac.cluster FROM banded b JOIN ac USING (listing_id)),
+s AS (
+  SELECT lower(trim(name)) AS k, arg_min(lat, facility_id) AS lat, arg_min(lng, facility_id) AS lng
+  FROM facilities WHERE kind IN ('mrt', 'lrt') GROUP BY 1
+),
+r0 AS (SELECT p.*, s.lat, s.lng FROM preferences p JOIN s ON lower(trim(p.location)) = s.k),
+r AS (
+  SELECT r0.request_id, r0.n, r0.sales_type, r0.price_cat, r0.size_cat, r0.lease_cat,
+         arg_min(a.cluster, ((r0.lat - a.lat) ^ 2 + (r0.lng - a.lng) ^ 2, a.cluster))::INTEGER AS cluster
+  FROM r0, area_centroids a GROUP BY ALL
+),
+pairs AS (
+  SELECT r.request_id, r.n, l.listing_id,
+         ((r.sales_type IS NOT NULL)::INT + (r.price_cat IS NOT NULL)::INT + (r.size_cat IS NOT NULL)::INT
+          + (r.lease_cat IS NOT NULL)::INT + 1) AS nq,
+         ((l.sales_type IS NOT NULL)::INT + (l.price_cat IS NOT NULL)::INT + (l.size_cat IS NOT NULL)::INT
+          + (l.lease_cat IS NOT NULL)::INT + 1) AS nl,
+         (coalesce(r.sales_type = l.sales_type, false)::INT + coalesce(r.price_cat = l.price_cat, false)::INT
+          + coalesce(r.size_cat = l.size_cat, false)::INT + coalesce(r.lease_cat = l.lease_cat, false)::INT + 1) AS m
+  FROM r JOIN l ON r.cluster = l.cluster
+),
+scored AS (SELECT request_id, n, listing_id, m / sqrt((nq * nl)::DOUBLE) AS score FROM pairs)
+SELECT request_id, rank, listing_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, listing_id)::INTEGER AS rank FROM scored
+) WHERE rank <= n
+"""
+
+KNN_ALL_LISTINGS_SQL = f"""
+WITH {CURRENT_LISTINGS},
+u AS (
+  SELECT listing_id, size_sqft / (num_beds + num_baths) AS spr, num_baths, num_beds, size_sqft FROM cur
+  WHERE size_sqft IS NOT NULL AND num_beds IS NOT NULL AND num_baths IS NOT NULL AND num_beds + num_baths <> 0
+),
+p AS (
+  SELECT a.listing_id, b.listing_id AS neighbour_id,
+         sqrt(0.0 + pow(a.spr - b.spr, 2) + pow(a.num_baths - b.num_baths, 2) + pow(a.num_beds - b.num_beds, 2)
+              + pow(a.size_sqft - b.size_sqft, 2)) AS distance
+  FROM u a, u b
+)
+SELECT listing_id, rank, neighbour_id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY distance, neighbour_id)::INTEGER AS rank FROM p
+) WHERE rank <= 10
+"""
+
+LISTING_VALIDATION_SQL = """
+WITH d AS (SELECT DISTINCT ON (listing_id, scraped_at) * FROM listings)
+SELECT listing_id, scraped_at,
+  CASE WHEN lat IS NULL OR lng IS NULL OR isnan(lat) OR isnan(lng) OR lat < 1.1 OR lat > 1.6
+            OR lng < 103.5 OR lng > 104.2 THEN 'bad_coordinates'
+       WHEN size_sqft IS NULL OR isnan(size_sqft) OR size_sqft <= 0 THEN 'bad_size'
+       WHEN price IS NOT NULL AND (isnan(price) OR price <= 0) THEN 'bad_price'
+       WHEN property_type IS NULL OR regexp_replace(property_type, '\\s', '', 'g') = '' THEN 'bad_type' END AS reason
+FROM d
+"""
+
+LISTING_SNAPSHOT_MERGE_SQL = f"""
+WITH {CURRENT_LISTINGS}
+SELECT * FROM cur
+"""
+
+HOSPITAL_GEOCODE_JOIN_SQL = """
+WITH r AS (SELECT query, arg_max(reply, (fetched_at, reply)) AS reply FROM geocode_replies GROUP BY 1),
+j AS (SELECT query, CASE WHEN json_valid(reply) THEN json_extract_string(reply, '$.results[0].LATITUDE') END AS la,
+             CASE WHEN json_valid(reply) THEN json_extract_string(reply, '$.results[0].LONGITUDE') END AS lo FROM r)
+SELECT query,
+  CASE WHEN regexp_matches(la, '^\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$') THEN TRY_CAST(la AS DOUBLE) END AS lat,
+  CASE WHEN regexp_matches(lo, '^\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$') THEN TRY_CAST(lo AS DOUBLE) END AS lng
+FROM j
+"""
+
+ORACLES.update({
+    "listing_impute": LISTING_IMPUTE_SQL,
+    "address_correction": ADDRESS_CORRECTION_SQL,
+    "group_stat_encode": GROUP_STAT_ENCODE_SQL,
+    "target_encode": TARGET_ENCODE_SQL,
+    "listing_bands": LISTING_BANDS_SQL,
+    "listing_transactions": LISTING_TRANSACTIONS_SQL,
+    "describe_numeric": DESCRIBE_NUMERIC_SQL,
+    "box_stats": BOX_STATS_SQL,
+    "factorize_codes": FACTORIZE_CODES_SQL,
+    "trial_report": TRIAL_REPORT_SQL,
+    "uncovered_share": UNCOVERED_SHARE_SQL,
+    "cluster_profile": CLUSTER_PROFILE_SQL,
+    "preference_topn": PREFERENCE_TOPN_SQL,
+    "knn_all_listings": KNN_ALL_LISTINGS_SQL,
+    "listing_validation": LISTING_VALIDATION_SQL,
+    "listing_snapshot_merge": LISTING_SNAPSHOT_MERGE_SQL,
+    "hospital_geocode_join": HOSPITAL_GEOCODE_JOIN_SQL,
+})

@@ -6,6 +6,8 @@ import math
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
