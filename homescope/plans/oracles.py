@@ -289,18 +289,23 @@ SELECT listing_id, sales_type, price_cat, size_cat, lease_cat FROM banded
 
 WHOLE = "CAST(trunc({0}) AS BIGINT)::VARCHAR"
 
-LISTING_TRANSACTIONS_SQL = f"""
-WITH {CURRENT_LISTINGS},
+BASKET_CTES = f"""{CURRENT_LISTINGS},
 m AS (SELECT planning_area, count(*)::DOUBLE AS n FROM facilities WHERE kind = 'mall' GROUP BY 1),
 j AS (SELECT cur.*, m.n FROM cur LEFT JOIN m USING (planning_area)),
-k AS (SELECT *, coalesce(n, (SELECT avg(n) FROM j)) AS malls, size_sqft / (num_beds + num_baths) AS spr FROM j)
-SELECT listing_id, list_sort(list_distinct(list_filter([
-  CASE WHEN spr > 0 AND spr <= 2900 THEN 'size_per_room_binned_str_' || CAST(ceil(spr / 100) AS BIGINT)::VARCHAR END,
-  'num_baths_' || {WHOLE.format('num_baths')},
-  'num_beds_' || {WHOLE.format('num_beds')},
-  'size_sqft_' || {WHOLE.format('size_sqft')},
-  'num_shopping_malls_' || {WHOLE.format('malls')}], lambda x: x IS NOT NULL))) AS items
-FROM k
+k AS (SELECT *, coalesce(n, (SELECT avg(n) FROM j)) AS malls, size_sqft / (num_beds + num_baths) AS spr FROM j),
+b AS (
+  SELECT listing_id, list_sort(list_distinct(list_filter([
+    CASE WHEN spr > 0 AND spr <= 2900 THEN 'size_per_room_binned_str_' || CAST(ceil(spr / 100) AS BIGINT)::VARCHAR END,
+    'num_baths_' || {WHOLE.format('num_baths')},
+    'num_beds_' || {WHOLE.format('num_beds')},
+    'size_sqft_' || {WHOLE.format('size_sqft')},
+    'num_shopping_malls_' || {WHOLE.format('malls')}], lambda x: x IS NOT NULL))) AS items
+  FROM k
+)"""
+
+LISTING_TRANSACTIONS_SQL = f"""
+WITH {BASKET_CTES}
+SELECT listing_id, items FROM b
 """
 
 DESCRIBE_NUMERIC_SQL = f"""
@@ -456,3 +461,262 @@ ORACLES.update({
     "listing_snapshot_merge": LISTING_SNAPSHOT_MERGE_SQL,
     "hospital_geocode_join": HOSPITAL_GEOCODE_JOIN_SQL,
 })
+
+MERCATOR_PROJECTION_SQL = f"""
+WITH {CURRENT_LISTINGS}
+SELECT listing_id, {MERCATOR} FROM cur
+"""
+
+UNCOVERED_LISTINGS_SQL = f"""
+WITH {CURRENT_LISTINGS},
+p AS (SELECT listing_id, planning_area, {MERCATOR} FROM cur WHERE lat IS NOT NULL AND lng IS NOT NULL),
+h AS (SELECT {MERCATOR} FROM facilities WHERE kind = 'hospital' AND lat IS NOT NULL AND lng IS NOT NULL)
+SELECT listing_id, planning_area FROM p
+WHERE NOT EXISTS (SELECT 1 FROM h WHERE sqrt((h.x - p.x) ^ 2 + (h.y - p.y) ^ 2) < 3000)
+"""
+
+AREA_AMENITY_SUMMARY_SQL = f"""
+WITH {CURRENT_LISTINGS},
+p AS (SELECT listing_id, planning_area, price, lat, lng, {MERCATOR} FROM cur WHERE planning_area IS NOT NULL),
+h AS (SELECT {MERCATOR} FROM facilities WHERE kind = 'hospital' AND lat IS NOT NULL AND lng IS NOT NULL),
+f AS (SELECT *, CASE WHEN lat IS NOT NULL AND lng IS NOT NULL THEN
+        (EXISTS (SELECT 1 FROM h WHERE sqrt((h.x - p.x) ^ 2 + (h.y - p.y) ^ 2) < 3000))::INTEGER END AS c FROM p),
+a AS (SELECT planning_area, count(*) AS listings, median(price) FILTER (WHERE price > 0) AS median_price,
+             round_even(100.0 * avg(c), 2) AS covered_pct FROM f GROUP BY 1),
+m AS (SELECT planning_area, count(*) AS malls FROM facilities WHERE kind = 'mall' GROUP BY 1),
+d AS (SELECT planning_area, sum(population) / sum(area_size) AS density FROM subzones GROUP BY 1)
+SELECT a.planning_area, a.listings, a.median_price, coalesce(m.malls, 0) AS malls, d.density, a.covered_pct
+FROM a LEFT JOIN m ON a.planning_area = m.planning_area LEFT JOIN d ON a.planning_area = d.planning_area
+"""
+
+FITTED_LOOKUPS_SQL = f"""
+WITH {CURRENT_LISTINGS},
+p AS (SELECT {CLEAN_TYPE} AS property_type, subzone, planning_area, price, size_sqft, built_year, num_beds, num_baths
+      FROM cur WHERE price > 0),
+l AS (
+  SELECT 'subzone_price' AS lookup, subzone AS key, avg(price) AS value FROM p WHERE subzone IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'subzone_sqft', subzone, avg(size_sqft) FROM p WHERE subzone IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'property_sqft', property_type, avg(size_sqft) FROM p WHERE property_type IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'planning_sqft', planning_area, avg(size_sqft) FROM p WHERE planning_area IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'planning_price', planning_area, avg(price) FROM p WHERE planning_area IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'property_price', property_type, avg(price) FROM p WHERE property_type IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'built_year_subzone', subzone, median(built_year) FROM p
+            WHERE subzone IS NOT NULL AND built_year IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'beds_property', property_type, median(num_beds) FROM p
+            WHERE property_type IS NOT NULL AND num_beds IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'baths_property', property_type, median(num_baths) FROM p
+            WHERE property_type IS NOT NULL AND num_baths IS NOT NULL GROUP BY 2
+)
+SELECT * FROM l
+"""
+
+ITEMSETS = BASKET_CTES + """,
+e AS (SELECT listing_id, unnest(items) AS it, generate_subscripts(items, 1) AS i FROM b),
+subs AS (
+  SELECT [it] AS items FROM e
+  UNION ALL SELECT [x.it, y.it] FROM e x JOIN e y ON x.listing_id = y.listing_id AND x.i < y.i
+  UNION ALL SELECT [x.it, y.it, z.it] FROM e x JOIN e y ON x.listing_id = y.listing_id AND x.i < y.i
+            JOIN e z ON y.listing_id = z.listing_id AND y.i < z.i
+),
+total AS (SELECT count(*) AS n FROM b),
+fs AS (SELECT items, count(*) AS cnt, count(*) / (SELECT n FROM total) AS support FROM subs GROUP BY 1
+       HAVING count(*) / (SELECT n FROM total) >= 0.1)"""
+
+FREQUENT_ITEMSETS_SQL = f"""
+WITH {ITEMSETS}
+SELECT items, support FROM fs
+"""
+
+RULES = ITEMSETS + """,
+sp AS (
+  SELECT items, cnt, support, [items[1]] AS ante, [items[2]] AS cons FROM fs WHERE len(items) = 2
+  UNION ALL SELECT items, cnt, support, [items[2]], [items[1]] FROM fs WHERE len(items) = 2
+  UNION ALL SELECT items, cnt, support, [items[1]], [items[2], items[3]] FROM fs WHERE len(items) = 3
+  UNION ALL SELECT items, cnt, support, [items[2]], [items[1], items[3]] FROM fs WHERE len(items) = 3
+  UNION ALL SELECT items, cnt, support, [items[3]], [items[1], items[2]] FROM fs WHERE len(items) = 3
+  UNION ALL SELECT items, cnt, support, [items[1], items[2]], [items[3]] FROM fs WHERE len(items) = 3
+  UNION ALL SELECT items, cnt, support, [items[1], items[3]], [items[2]] FROM fs WHERE len(items) = 3
+  UNION ALL SELECT items, cnt, support, [items[2], items[3]], [items[1]] FROM fs WHERE len(items) = 3
+),
+rules AS (
+  SELECT sp.ante AS antecedent, sp.cons AS consequent, sp.support, sp.cnt / a.cnt AS confidence,
+         (sp.cnt / a.cnt) / c.support AS lift,
+         CASE WHEN sp.cnt = a.cnt THEN NULL ELSE (1 - c.support) / (1 - sp.cnt / a.cnt) END AS conviction
+  FROM sp JOIN fs a ON a.items = sp.ante JOIN fs c ON c.items = sp.cons
+  WHERE sp.cnt / a.cnt >= 0.4
+)"""
+
+ASSOCIATION_RULES_SQL = f"""
+WITH {RULES}
+SELECT * FROM rules
+"""
+
+HISTORY = f"""
+hist AS (
+  SELECT DISTINCT v.user_id, v.listing_id FROM page_views v
+  WHERE lower(trim(v.event_type)) IN ('view', 'click') AND v.listing_id IN (SELECT listing_id FROM b)
+)"""
+
+USER_RULES = RULES + "," + HISTORY + """,
+ut AS (SELECT DISTINCT h.user_id, unnest(b.items) AS token FROM hist h JOIN b ON h.listing_id = b.listing_id),
+mr AS (
+  SELECT DISTINCT ut.user_id, r.antecedent, r.consequent, r.lift
+  FROM rules r JOIN ut ON list_contains(r.antecedent, ut.token)
+  WHERE len(r.antecedent) = 2 AND len(r.consequent) = 1 AND r.lift > 0.2
+)"""
+
+MATCH_RULES_SQL = f"""
+WITH {USER_RULES}
+SELECT user_id, antecedent, consequent, lift FROM mr
+"""
+
+RULE_RECOMMEND_SQL = f"""
+WITH {USER_RULES},
+rl AS (SELECT DISTINCT r.antecedent, r.consequent, b.listing_id FROM (SELECT DISTINCT antecedent, consequent FROM mr) r
+       JOIN b ON list_has_all(b.items, list_concat(r.antecedent, r.consequent))),
+ul AS (SELECT mr.user_id, rl.listing_id, max(mr.lift) AS best_lift FROM mr
+       JOIN rl ON mr.antecedent = rl.antecedent AND mr.consequent = rl.consequent GROUP BY 1, 2)
+SELECT user_id, listing_id, best_lift FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY listing_id) AS rn FROM ul) WHERE rn <= 10
+"""
+
+LISTING_PROFILES = f"""
+{BANDED},
+{CLUSTERED.strip()},
+prof AS (SELECT b.listing_id, b.sales_type, b.price_cat, b.size_cat, b.lease_cat, ac.cluster
+         FROM banded b LEFT JOIN ac USING (listing_id))"""
+
+
+def _cos(a: str, b: str) -> str:
+    cols = ["sales_type", "price_cat", "size_cat", "lease_cat", "cluster"]
+    na = " + ".join(f"({a}.{c} IS NOT NULL)::INT" for c in cols)
+    nb = " + ".join(f"({b}.{c} IS NOT NULL)::INT" for c in cols)
+    m = " + ".join(f"coalesce({a}.{c} = {b}.{c}, false)::INT" for c in cols)
+    return f"CASE WHEN ({na}) = 0 OR ({nb}) = 0 THEN 0.0 ELSE ({m}) / sqrt((({na}) * ({nb}))::DOUBLE) END"
+
+
+HISTORY_RECOMMEND_SQL = f"""
+WITH {CURRENT_LISTINGS}, {LISTING_PROFILES},
+hist AS (
+  SELECT DISTINCT v.user_id, v.listing_id FROM page_views v
+  WHERE lower(trim(v.event_type)) IN ('view', 'click') AND v.listing_id IN (SELECT listing_id FROM cur)
+),
+q AS (SELECT DISTINCT listing_id FROM hist),
+top AS (
+  SELECT q_id, listing_id FROM (
+    SELECT qp.listing_id AS q_id, lp.listing_id, row_number() OVER (
+             PARTITION BY qp.listing_id ORDER BY {_cos("qp", "lp")} DESC, lp.listing_id) AS rn
+    FROM prof qp JOIN q ON qp.listing_id = q.listing_id, prof lp) WHERE rn <= 10
+),
+cand AS (SELECT DISTINCT h.user_id, t.listing_id FROM hist h JOIN top t ON h.listing_id = t.q_id)
+SELECT c.user_id, c.listing_id, avg({_cos("vp", "cp")}) AS score
+FROM cand c JOIN prof cp ON c.listing_id = cp.listing_id
+     JOIN hist h ON h.user_id = c.user_id JOIN prof vp ON vp.listing_id = h.listing_id
+GROUP BY 1, 2
+"""
+
+LOCATION_CANDIDATES_SQL = f"""
+WITH {CURRENT_LISTINGS}, {CLUSTERED},
+s AS (SELECT lower(trim(name)) AS k, arg_min(lat, facility_id) AS lat, arg_min(lng, facility_id) AS lng
+      FROM facilities WHERE kind IN ('mrt', 'lrt') GROUP BY 1),
+r AS (SELECT p.request_id, arg_min(a.cluster, ((s.lat - a.lat) ^ 2 + (s.lng - a.lng) ^ 2, a.cluster))::INTEGER AS cluster
+      FROM preferences p JOIN s ON lower(trim(p.location)) = s.k, area_centroids a GROUP BY 1)
+SELECT r.request_id, ac.listing_id, r.cluster FROM r JOIN ac ON r.cluster = ac.cluster
+"""
+
+KNN_RECOMMEND_SQL = f"""
+WITH {CURRENT_LISTINGS}, {CLUSTERED},
+u AS (
+  SELECT c.listing_id, ac.cluster, size_sqft / (num_beds + num_baths) AS spr, num_baths, num_beds, size_sqft
+  FROM cur c JOIN ac USING (listing_id)
+  WHERE size_sqft IS NOT NULL AND num_beds IS NOT NULL AND num_baths IS NOT NULL AND num_beds + num_baths <> 0
+),
+lv AS (
+  SELECT user_id, arg_max(listing_id, (ts, event_id)) AS listing_id FROM page_views
+  WHERE lower(trim(event_type)) = 'view' AND listing_id IN (SELECT listing_id FROM u) GROUP BY 1
+),
+p AS (
+  SELECT lv.user_id, b.listing_id,
+         sqrt(0.0 + pow(a.spr - b.spr, 2) + pow(a.num_baths - b.num_baths, 2) + pow(a.num_beds - b.num_beds, 2)
+              + pow(a.size_sqft - b.size_sqft, 2)) AS distance
+  FROM lv JOIN u a ON a.listing_id = lv.listing_id JOIN u b ON a.cluster = b.cluster
+)
+SELECT user_id, rank, listing_id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY distance, listing_id)::INTEGER AS rank FROM p
+) WHERE rank <= 10
+"""
+
+MUTUAL_INFORMATION_BINNED_SQL = f"""
+WITH {CURRENT_LISTINGS},
+p AS (
+  SELECT {CLEAN_TYPE} AS property_type, {CLEAN_TENURE} AS tenure, planning_area, subzone, furnishing, floor_level,
+         num_beds::VARCHAR AS num_beds, num_baths::VARCHAR AS num_baths, built_year::VARCHAR AS built_year,
+         CASE WHEN price <= 300000 THEN 'Below 300K' WHEN price <= 500000 THEN '300K-500K'
+              WHEN price <= 700000 THEN '500K-700K' WHEN price <= 900000 THEN '700K-900K' ELSE 'Above 900K' END AS y
+  FROM cur WHERE price > 0
+),
+u AS (SELECT * FROM p UNPIVOT INCLUDE NULLS (x FOR feature IN (property_type, tenure, planning_area, subzone,
+      furnishing, floor_level, num_beds, num_baths, built_year))),
+j AS (SELECT feature, x, y, count(*) AS nxy FROM u GROUP BY ALL),
+k AS (SELECT *, sum(nxy) OVER (PARTITION BY feature) AS n,
+             sum(nxy) OVER (PARTITION BY feature, x) AS nx,
+             sum(nxy) OVER (PARTITION BY feature, y) AS ny FROM j),
+mi AS (SELECT feature, sum((nxy / n) * ln((nxy * n) / (nx * ny))) AS mi FROM k GROUP BY 1)
+SELECT feature, mi, row_number() OVER (ORDER BY mi DESC, feature)::INTEGER AS rank FROM mi
+"""
+
+PAGE_VIEW_STREAM_INGEST_SQL = """
+SELECT event_id, user_id, listing_id, lower(trim(event_type)) AS event_type, ts, ingested_at, session_id, device,
+       referrer
+FROM page_views
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, user_id, listing_id,
+                           lower(trim(event_type)), ts, session_id, device, referrer) = 1
+"""
+
+HOURLY_LISTING_VIEWS_SQL = """
+WITH e AS (
+  SELECT * FROM page_views
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+)
+SELECT listing_id, date_trunc('hour', ts) AS hour_start, count(*) AS views FROM e
+WHERE lower(trim(event_type)) = 'view' AND ingested_at <= date_trunc('hour', ts) + INTERVAL 3 HOUR
+GROUP BY 1, 2
+"""
+
+HOSPITAL_NAMES = """
+sp AS (
+  SELECT page_id, list_filter(regexp_extract_all(html, '(?is)<span\\b[^>]*>.*?</span>'),
+         lambda s: regexp_matches(s, '(?is)^<span\\b[^>]*\\bclass\\s*=\\s*["'']([^"'']*\\s)?app_ment(\\s[^"'']*)?["'']'))
+         AS spans
+  FROM directory_pages WHERE html IS NOT NULL
+),
+ex AS (SELECT page_id, unnest(spans) AS span, generate_subscripts(spans, 1) - 1 AS pos FROM sp),
+names AS (
+  SELECT page_id, pos::INTEGER AS pos,
+         trim(regexp_extract(regexp_replace(regexp_extract(span, '(?is)^<span\\b[^>]*>(.*)</span>$', 1),
+                                            '<[^>]*>', '', 'g'), '^([^\\r\\n]*)', 1)) AS name
+  FROM ex
+)"""
+
+HOSPITAL_NAME_EXTRACT_SQL = f"""
+WITH {HOSPITAL_NAMES}
+SELECT page_id, pos, name FROM names
+"""
+
+ORACLES.update({
+    "mercator_projection": MERCATOR_PROJECTION_SQL,
+    "uncovered_listings": UNCOVERED_LISTINGS_SQL,
+    "area_amenity_summary": AREA_AMENITY_SUMMARY_SQL,
+    "fitted_lookups": FITTED_LOOKUPS_SQL,
+    "frequent_itemsets": FREQUENT_ITEMSETS_SQL,
+    "association_rules": ASSOCIATION_RULES_SQL,
+    "match_rules": MATCH_RULES_SQL,
+    "rule_recommend": RULE_RECOMMEND_SQL,
+    "history_recommend": HISTORY_RECOMMEND_SQL,
+    "location_candidates": LOCATION_CANDIDATES_SQL,
+    "knn_recommend": KNN_RECOMMEND_SQL,
+    "mutual_information_binned": MUTUAL_INFORMATION_BINNED_SQL,
+    "page_view_stream_ingest": PAGE_VIEW_STREAM_INGEST_SQL,
+    "hourly_listing_views": HOURLY_LISTING_VIEWS_SQL,
+    "hospital_name_extract": HOSPITAL_NAME_EXTRACT_SQL,
+})

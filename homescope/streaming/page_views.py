@@ -5,10 +5,11 @@
   per id and anti-joins the ids already in the table; the batch is written to
   a folder named by its batch id, so a replayed batch overwrites itself and a
   restart from the checkpoint neither loses nor repeats events.
-* ``hourly_views``: views per listing and event-time hour. Events arriving
-  more than ``lateness`` after their hour ends are dropped; each hour is
-  emitted once the watermark passes it (append mode), and the checkpoint
-  holds the state across restarts.
+* ``hourly_views``: views per listing and event-time hour, read as a stream
+  from the ingested events table (so every event appears once, as its
+  earliest delivery). Events arriving more than ``lateness`` after their hour
+  ends are dropped; each hour is emitted once the watermark passes it
+  (append mode), and the checkpoint holds the state across restarts.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ EVENT_COLUMNS = [f.name for f in PAGE_VIEWS.fields]
 def read_event_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
     """A stream over Parquet event files (a folder, a glob or a single file)."""
     reader = spark.readStream.schema(PAGE_VIEWS).option("maxFilesPerTrigger", max_files)
+    if path.endswith("/batch=*"):
+        return reader.option("basePath", path[: -len("/batch=*")]).parquet(path)
     if path.endswith(".parquet"):
         parent = path.rsplit("/", 1)[0]
         # A single file is read through a one-file glob under its folder.
@@ -89,7 +92,7 @@ def hourly_views(spark: SparkSession, source: str, sink: str, checkpoint: str,
     # wall-clock hour is unchanged by the cast and cast back.
     events = read_event_stream(spark, source).withColumn("event_time", F.col("ts").cast("timestamp"))
     events = events.withWatermark("event_time", delay)
-    views = countable_views(events, lateness_hours).dropDuplicatesWithinWatermark(["event_id"])
+    views = countable_views(events, lateness_hours)
     counts = (views.groupBy(F.window("event_time", "1 hour").alias("w"), "listing_id")
               .agg(F.count(F.lit(1)).alias("views"))
               .select("listing_id", F.col("w.start").cast("timestamp_ntz").alias("hour_start"), "views"))
