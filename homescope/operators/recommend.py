@@ -74,24 +74,33 @@ def _attribute_tokens(df: DataFrame, cols: list[str]) -> DataFrame:
 def top_similar_per_profile(listings: DataFrame, k: int, cols: list[str] = ATTRIBUTES) -> DataFrame:
     """``(qkey, listing_id, score)``: the k most similar listings to each profile (ties: id).
 
-    Candidates are the lowest ids of profiles sharing at least one attribute
-    value (an equi-join on attribute tokens), plus the k lowest ids overall,
-    which covers any places left to zero-score listings. The k lowest ids
-    come from a top-k (per-partition, then merged) and travel as a bounded
-    array.
+    Profiles sharing at least one attribute value are paired by an equi-join
+    on attribute tokens and scored once per pair. Walking each profile's
+    candidates from the best score down, only score levels reached before k
+    ids are collected can hold an answer, so only those expand into their
+    (at most k lowest) listing ids. The k lowest ids overall are added as
+    candidates too, which covers places left to zero-score listings; they
+    come from a top-k and travel as a bounded array.
     """
     ids = lowest_ids_per_profile(listings, cols, k)
-    profiles = ids.select("pkey", *cols).distinct()
+    profiles = ids.groupBy("pkey", *cols).agg(F.count(F.lit(1)).alias("n_ids"))
     toks = _attribute_tokens(profiles, cols)
     sharing = toks.withColumnRenamed("pkey", "qkey").join(toks, "tok").select("qkey", "pkey").distinct()
     q = profiles.select(F.col("pkey").alias("qkey"), *[F.col(c).alias("q_" + c) for c in cols])
+    lprof = profiles.select("pkey", "n_ids", *[F.col(c).alias("l_" + c) for c in cols])
+    scored = (sharing.join(lprof, "pkey").join(q, "qkey")
+              .select("qkey", "pkey", "n_ids", cosine("q_", "l_", cols).alias("score")))
+    upto = Window.partitionBy("qkey").orderBy(F.desc("score")).rangeBetween(Window.unboundedPreceding, 0)
+    level = Window.partitionBy("qkey", "score")
+    kept = (scored.withColumn("_before", F.sum("n_ids").over(upto) - F.sum("n_ids").over(level))
+            .where(F.col("_before") < k).select("qkey", "pkey", "score"))
+    shared = kept.join(ids.select("pkey", "listing_id"), "pkey").select("qkey", "listing_id", "score")
     lcols = ["listing_id"] + [F.col(c).alias("l_" + c) for c in cols]
-    shared = sharing.join(ids.select("pkey", *lcols), "pkey").join(q, "qkey").drop("pkey")
     lowest = listings.select(*lcols).orderBy("listing_id").limit(k)
     lowest_arr = lowest.agg(F.collect_list(F.struct(*lowest.columns))).scalar()
-    zero_fill = q.select("*", F.explode(lowest_arr).alias("_l")).select("*", "_l.*").drop("_l")
-    cand = (shared.unionByName(zero_fill.select(*shared.columns)).distinct()
-            .select("qkey", "listing_id", cosine("q_", "l_", cols).alias("score")))
+    zero_fill = (q.select("*", F.explode(lowest_arr).alias("_l")).select("*", "_l.*").drop("_l")
+                 .select("qkey", "listing_id", cosine("q_", "l_", cols).alias("score")))
+    cand = shared.unionByName(zero_fill).dropDuplicates(["qkey", "listing_id"])
     w = Window.partitionBy("qkey").orderBy(F.desc("score"), "listing_id")
     return cand.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).drop("_rn")
 
@@ -111,12 +120,17 @@ def history_recommend(history: DataFrame, listings: DataFrame, k: int = 10,
     top = top_similar_per_profile(listings, k, cols)
     cand = (viewed.select("user_id", F.col("pkey").alias("qkey")).join(top, "qkey")
             .select("user_id", "listing_id").distinct()
-            .join(prof.select("listing_id", *[F.col(c).alias("c_" + c) for c in cols]), "listing_id"))
+            .join(prof.select("listing_id", F.col("pkey").alias("ckey")), "listing_id"))
+    # Similarity depends on profiles only: score each (user, candidate profile) once.
+    cand_prof = (cand.select("user_id", "ckey").distinct()
+                 .join(prof.select(F.col("pkey").alias("ckey"), *[F.col(c).alias("c_" + c) for c in cols])
+                       .dropDuplicates(["ckey"]), "ckey"))
     v = viewed.select("user_id", "cnt", *[F.col(c).alias("v_" + c) for c in cols])
-    scored = (cand.join(v, "user_id")
-              .groupBy("user_id", "listing_id").agg(F.sum(F.col("cnt") * cosine("v_", "c_", cols)).alias("s"))
-              .join(totals, "user_id"))
-    return scored.select("user_id", "listing_id", (F.col("s") / F.col("total")).alias("score"))
+    per_profile = (cand_prof.join(v, "user_id")
+                   .groupBy("user_id", "ckey").agg(F.sum(F.col("cnt") * cosine("v_", "c_", cols)).alias("s"))
+                   .join(totals, "user_id")
+                   .select("user_id", "ckey", (F.col("s") / F.col("total")).alias("score")))
+    return cand.join(per_profile, ["user_id", "ckey"]).select("user_id", "listing_id", "score")
 
 
 KNN_CELL_SIDES = (50.0, 200.0, 800.0, 3200.0, 12800.0, 51200.0)

@@ -32,19 +32,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set to a folder every executor can reach. In
-    local mode, when it is unset, a fresh folder is made and registered so that
+    local mode, when neither the setting nor a context checkpoint folder
+    exists, a fresh folder is made and registered with the context so that
     reliable checkpoints and job outputs still have somewhere to go.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        current = spark.sparkContext.getCheckpointDir()
+        if current:
+            root = current
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a shared folder before running on {master}")
         root = tempfile.mkdtemp(prefix="homescope-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -10,8 +10,8 @@ from homescope.session import build_session
 def spark():
     session = build_session("local[8]", "homescope-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="hs-test-ckpt-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hs-test-ckpt-"))
     yield session
 
 
