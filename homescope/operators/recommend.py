@@ -105,32 +105,49 @@ def top_similar_per_profile(listings: DataFrame, k: int, cols: list[str] = ATTRI
     return cand.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).drop("_rn")
 
 
+def _attribute_values(cols: list[str]) -> Column:
+    """Array of (attr, value) for the non-NULL attributes of a row."""
+    return F.array_compact(F.array(*[
+        F.when(F.col(c).isNotNull(), F.struct(F.lit(c).alias("attr"), F.col(c).cast("string").alias("value")))
+        for c in cols]))
+
+
+def _present(cols: list[str]) -> Column:
+    return sum((F.col(c).isNotNull().cast("int") for c in cols), F.lit(0))
+
+
 def history_recommend(history: DataFrame, listings: DataFrame, k: int = 10,
                       cols: list[str] = ATTRIBUTES) -> DataFrame:
     """Per user: the union of each viewed listing's top k, scored by mean similarity to all viewed.
 
     ``history``: distinct ``(user_id, listing_id)``. ``listings``:
-    ``listing_id`` and the attribute columns. Work per user is bounded by
-    the number of distinct profiles, not by how many listings they viewed.
+    ``listing_id`` and the attribute columns.
+
+    The cosine is a sum over attributes, so the mean similarity of a
+    candidate to everything a user viewed is
+    ``sum over its attributes of W(user, attribute, value) / sqrt(n_c)``,
+    where ``W`` adds ``1 / sqrt(n_v)`` over the user's viewed listings having
+    that value. ``W`` has one row per user and attribute value, so scoring is
+    linear in the candidates and no user is paired with all their views.
     """
     prof = listings.select("listing_id", *cols).withColumn("pkey", profile_key(cols))
-    viewed = (history.join(prof, "listing_id").groupBy("user_id", "pkey", *cols)
-              .agg(F.count(F.lit(1)).alias("cnt")))
-    totals = viewed.groupBy("user_id").agg(F.sum("cnt").alias("total"))
+    viewed = history.join(prof, "listing_id")
+    totals = viewed.groupBy("user_id").agg(F.count(F.lit(1)).alias("total"))
+    weights = (viewed.select("user_id", (F.lit(1.0) / F.sqrt(_present(cols).cast("double"))).alias("w"),
+                             F.explode(_attribute_values(cols)).alias("av"))
+               .groupBy("user_id", "av").agg(F.sum("w").alias("w")))
     top = top_similar_per_profile(listings, k, cols)
-    cand = (viewed.select("user_id", F.col("pkey").alias("qkey")).join(top, "qkey")
-            .select("user_id", "listing_id").distinct()
-            .join(prof.select("listing_id", F.col("pkey").alias("ckey")), "listing_id"))
-    # Similarity depends on profiles only: score each (user, candidate profile) once.
-    cand_prof = (cand.select("user_id", "ckey").distinct()
-                 .join(prof.select(F.col("pkey").alias("ckey"), *[F.col(c).alias("c_" + c) for c in cols])
-                       .dropDuplicates(["ckey"]), "ckey"))
-    v = viewed.select("user_id", "cnt", *[F.col(c).alias("v_" + c) for c in cols])
-    per_profile = (cand_prof.join(v, "user_id")
-                   .groupBy("user_id", "ckey").agg(F.sum(F.col("cnt") * cosine("v_", "c_", cols)).alias("s"))
-                   .join(totals, "user_id")
-                   .select("user_id", "ckey", (F.col("s") / F.col("total")).alias("score")))
-    return cand.join(per_profile, ["user_id", "ckey"]).select("user_id", "listing_id", "score")
+    cand = (viewed.select("user_id", F.col("pkey").alias("qkey")).distinct().join(top, "qkey")
+            .select("user_id", "listing_id").distinct())
+    cand_av = (cand.join(listings.select("listing_id", *cols), "listing_id")
+               .select("user_id", "listing_id", _present(cols).alias("n_c"),
+                       F.explode_outer(_attribute_values(cols)).alias("av")))
+    scored = (cand_av.join(weights, ["user_id", "av"], "left")
+              .groupBy("user_id", "listing_id", "n_c").agg(F.sum("w").alias("s"))
+              .join(totals, "user_id"))
+    score = F.when(F.col("n_c") == 0, F.lit(0.0)).otherwise(
+        F.coalesce(F.col("s"), F.lit(0.0)) / F.sqrt(F.col("n_c").cast("double")) / F.col("total"))
+    return scored.select("user_id", "listing_id", score.alias("score"))
 
 
 KNN_CELL_SIDES = (50.0, 200.0, 800.0, 3200.0, 12800.0, 51200.0)
