@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homescope.llm import packing, pieces
-from homescope.llm.storage import read_table, stored, tokenizer_file
+from homescope.llm import minhash, packing, pieces, pii, quality
+from homescope.llm.storage import read_table, tokenizer_file
+
+#: Spark setting that holds the secret key of pseudonyms.
+KEY_CONF = "spark.homescope.pseudonymKey"
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The key in the session's settings, else a new one: pseudonyms then link within this run only."""
+    return spark.conf.get(KEY_CONF, None) or secrets.token_hex(32)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,3 +31,19 @@ def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies by three-word shingles, 85 % alike."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"), width=3, percent=85)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, with the quarter whose labels did not train marked."""
+    scored = quality.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with their personal data replaced by pseudonyms of the same format."""
+    return pii.pseudonymise(read_table(spark, data_dir, "documents"), pseudonym_key(spark))
