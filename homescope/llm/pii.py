@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homescope.llm.expressions import once
+
 ROUNDS = 8
 #: Dates from FIRST_DAY on; their number is the product of the two radices.
 FIRST_DAY, DATE_RADICES = "1900-01-01", (270, 271)
@@ -64,20 +66,15 @@ def permute_text(value: Column, key: str, name: str) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, turn, lambda h: F.concat(h["a"], h["b"]))
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` worked out once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _card(value: Column, key: str) -> Column:
     """Another card number with the same first digit and separators, its check digit set anew."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     body = F.concat(F.substring(digits, 1, 1), permute_text(
         F.substring(digits, F.lit(2), F.length(digits) - 2), key, "card"))
-    whole = _with(body, lambda b: F.concat(b, F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: F.call_function(
+    whole = once(body, lambda b: F.concat(b, F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: F.call_function(
         "luhn_check", F.concat(b, d.cast("string"))))[0].cast("string")))
     # Digits return to their places between the separators.
-    return _with(whole, lambda new: F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(
+    return once(whole, lambda new: F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(
         c.between("0", "9"), F.substring(new, F.length(F.regexp_replace(
             F.substring(value, F.lit(1), i + 1), "[^0-9]", "")), F.lit(1))).otherwise(c)), ""))
 
@@ -85,7 +82,7 @@ def _card(value: Column, key: str) -> Column:
 def _address(value: Column, key: str) -> Column:
     part = F.split(value, r"\.").cast("array<long>")
     number = ((part[0] * 256 + part[1]) * 256 + part[2]) * 256 + part[3]
-    return _with(permute_number(number, (65536, 65536), key, "address"), lambda other: F.concat_ws(
+    return once(permute_number(number, (65536, 65536), key, "address"), lambda other: F.concat_ws(
         ".", *[(F.shiftright(other, s) % 256).cast("string") for s in (24, 16, 8, 0)]))
 
 

@@ -16,6 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homescope.llm.expressions import once
+
 #: Share of each covariance replaced by the pooled diagonal, and the least variance of a statistic.
 SHRINKAGE, FLOOR = 0.1, 1e-4
 
@@ -50,14 +52,15 @@ class QuadraticDiscriminant:
         """Probability of class 1, an expression over the array of statistics."""
         size = len(self.means[0])
 
-        def distance(c: int) -> Column:
-            centred = [stats[i] - float(self.means[c][i]) for i in range(size)]
+        def distance(values: Column, c: int) -> Column:
+            centred = [values[i] - float(self.means[c][i]) for i in range(size)]
             terms = [sum((centred[j] * float(self.factors[c][i, j]) for j in range(i + 1)), F.lit(0.0))
                      for i in range(size)]
             return sum((t * t for t in terms), F.lit(0.0))
 
-        margin = (distance(0) - distance(1) + self.logdets[0] - self.logdets[1]) / 2 + self.log_odds
-        return 1 / (1 + F.exp(-F.least(F.greatest(margin, F.lit(-500.0)), F.lit(500.0))))
+        bias = (self.logdets[0] - self.logdets[1]) / 2 + self.log_odds
+        margin = once(stats, lambda v: (distance(v, 0) - distance(v, 1)) / 2 + bias)
+        return once(margin, lambda m: 1 / (1 + F.exp(-F.least(F.greatest(m, F.lit(-500.0)), F.lit(500.0)))))
 
 
 def fit_discriminant(rows: DataFrame, stats: str = "stats", label: str = "label",
@@ -107,7 +110,6 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) ->
     """
     known = labels.select("doc_id", F.col("quality").alias("label")).where(~held_out(F.col("doc_id"))).distinct()
     rows = docs.select("doc_id", text_statistics(F.col("text")).alias("stats")).join(known, "doc_id")
-    score = fit_discriminant(rows).score(F.col("_stats"))
-    return (docs.withColumn("_stats", text_statistics(F.col("text"))).withColumn("score", score).drop("_stats")
+    return (docs.withColumn("score", fit_discriminant(rows).score(text_statistics(F.col("text"))))
             .withColumn("held_out", held_out(F.col("doc_id")))
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
