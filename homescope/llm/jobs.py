@@ -7,9 +7,12 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homescope.llm import minhash, packing, pieces, pii, quality
+from homescope.llm import minhash, packing, pieces, pii, quality, urls
 from homescope.llm.storage import read_table, tokenizer_file
 
+#: Hosts and path beginnings that are allowed or blocked.
+URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
+             ("block", "net/es/"), ("block", "net/fr/"))
 #: Spark setting that holds the secret key of pseudonyms.
 KEY_CONF = "spark.homescope.pseudonymKey"
 
@@ -47,3 +50,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with their personal data replaced by pseudonyms of the same format."""
     return pii.pseudonymise(read_table(spark, data_dir, "documents"), pseudonym_key(spark))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule and verdict for every page's url, with decisions carried over redirects and canonical links."""
+    pages = read_table(spark, data_dir, "pages")
+    judged = urls.judge_urls(pages, urls.alias_links(pages), urls.rule_table(spark, URL_RULES))
+    return judged.select("page_id", "host", "path", "rule", "verdict")

@@ -6,9 +6,9 @@ so a signature needs half as many permutations as one of minima only. Slices
 only if the full shingle sets are similar enough.
 
 Copies are first folded into one class each. Within a band bucket no pair is
-listed for its own sake: members are compared with a few leaders, and members
-of buckets that still hold several components meet more leaders, until every
-pair that could join two components has been compared.
+listed for its own sake: members are compared with one leader, which joins most
+groups of copies. Buckets that then still hold several components have those
+compared as wholes, until every two that meet in a bucket have been.
 """
 
 from __future__ import annotations
@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 from homescope.llm.components import connected_components
 from homescope.llm.storage import stored
 
-#: Permutations, signature values to a band, and members compared with one leader in one block.
-PERMUTATIONS, BAND, BLOCK = 40, 5, 512
-#: Expected leaders of a bucket in the second round; each further round has as many times more.
+#: Permutations, and signature values to a band.
+PERMUTATIONS, BAND = 40, 5
+#: Members of a component that one task compares with a group of other documents, and the size of that group.
+BLOCK, GROUP = 512, 128
+#: Components of a bucket that meet all its others in the second round; each further round has as many times more.
 LEADERS = 16
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(1, 2**63, PERMUTATIONS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -106,40 +108,54 @@ def _candidate_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: s
     return found.dropDuplicates(["kind"])  # an id may repeat, with the same text or another
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``pairs`` (``leader, member``) whose sets have ``100 * intersection >= percent * union``.
+def _links_between(pairs: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that join the components named in ``pairs`` (``small, large``), if there are any.
 
-    A leader's set travels once to each block of its members and comes first
-    there, so a task holds one leader's set at a time.
+    ``labels`` gives the component (``root``) of each ``kind``. Members of a
+    large component go to blocks, and those of its partners to groups that
+    visit every block, so the rows sent grow with the members and not with
+    their pairs. A task holds one group of partners; of the links that join one
+    of them to the component, one is enough.
     """
-    blocks = pairs.groupBy("leader").agg((F.count(F.lit(1)) / BLOCK).cast("int").alias("last"))
-    heads = blocks.select("leader", F.explode(F.sequence(F.lit(0), "last")).alias("block"),
-                          F.col("leader").alias("kind"))
-    tails = pairs.join(blocks, "leader").select(
-        "leader", F.pmod(F.xxhash64("member"), F.col("last") + 1).cast("int").alias("block"), F.col("member").alias("kind"))
-    rows = heads.withColumn("tail", F.lit(False)).union(tails.withColumn("tail", F.lit(True)))
+    heads = pairs.join(labels, F.col("small") == F.col("root")).select("large", "kind").distinct()
+    sizes = labels.groupBy("root").agg((F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    shape = (heads.groupBy("large").agg((F.count(F.lit(1)) / GROUP).cast("int").alias("groups"))
+             .join(sizes, F.col("large") == F.col("root")).select("large", "groups", "blocks"))
+    part = lambda n: F.pmod(F.xxhash64("kind"), F.col(n) + 1).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n)))
+    heads = heads.join(shape, "large").select(
+        "large", part("groups").alias("group"), every("blocks").alias("block"), F.lit(False).alias("tail"), "kind")
+    tails = labels.join(shape, F.col("root") == F.col("large")).select(
+        "large", every("groups").alias("group"), part("blocks").alias("block"), F.lit(True).alias("tail"), "kind")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head = np.zeros(0, np.uint64)
+        at, open_, heads = None, False, {}
         for batch in batches:
-            leaders, members = [], []
-            for leader, kind, tail, data in zip(*(c.to_pylist() for c in batch.columns)):
+            links = []
+            for *here, tail, kind, data in zip(*(c.to_pylist() for c in batch.columns)):
                 found = np.frombuffer(data, np.uint64)
+                if here != at or (open_ and not tail):
+                    at, heads = here, {}
+                open_ = tail
                 if not tail:
-                    head = found
+                    heads[kind] = found
                     continue
-                small, large = sorted((head, found), key=len)
-                if 100 * len(small) < percent * len(large):
+                fits = [(k, h) for k, h in heads.items()
+                        if 100 * min(len(h), len(found)) >= percent * max(len(h), len(found))]
+                if not fits:
                     continue
-                at = np.searchsorted(large, small)
-                shared = int((large[np.minimum(at, len(large) - 1)] == small).sum())
-                if 100 * shared >= percent * (len(small) + len(large) - shared):
-                    leaders.append(leader)
-                    members.append(kind)
-            yield pa.RecordBatch.from_arrays([pa.array(leaders, pa.int64()), pa.array(members, pa.int64())], ["a", "b"])
+                every_hash, sizes = np.concatenate([h for _, h in fits]), np.array([len(h) for _, h in fits])
+                hit = found[np.minimum(np.searchsorted(found, every_hash), len(found) - 1)] == every_hash
+                shared = np.add.reduceat(hit, np.cumsum(sizes) - sizes, dtype=np.int64)
+                for k in np.flatnonzero(100 * shared >= percent * (sizes + len(found) - shared)):
+                    links.append((fits[k][0], kind))
+                    del heads[fits[k][0]]
+            a, b = zip(*links) if links else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return (rows.join(sets, "kind").repartition("leader", "block").sortWithinPartitions("leader", "block", "tail")
-            .select("leader", "kind", "tail", "shingles").mapInArrow(compare, "a long, b long"))
+    order = ["large", "group", "block", "tail"]
+    return (heads.union(tails).join(sets, "kind").repartition("large", "group", "block").sortWithinPartitions(*order)
+            .select(*order, "kind", "shingles").mapInArrow(compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
@@ -161,27 +177,32 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     members = stored(members.join(shared, "bucket"), "buckets")
     sets = stored(_candidate_sets(docs, members.where("id IS NOT NULL").select("id", "kind").distinct(),
                                   id_col, text_col, width), "sets")
-    pairs = members.where("kind != first").select(F.col("first").alias("leader"), F.col("kind").alias("member")).distinct()
-    links = stored(_confirmed(pairs, sets, percent), "links")
-    roots = connected_components(links)
-    leaders = LEADERS
+    alone = sets.select("kind", F.col("kind").alias("root"))
+    pairs = members.where("kind != first").select(F.col("kind").alias("small"), F.col("first").alias("large")).distinct()
+    links = stored(_links_between(pairs, alone, sets, percent), "links")
+    members, leaders = members.select("bucket", "kind"), LEADERS
     while True:
-        labels = roots.withColumnRenamed("node", "kind")
-        members = members.join(labels, "kind", "left").select(
-            "bucket", "kind", "size", F.coalesce("root", "kind").alias("root"))
-        # Only buckets that hold several components can still join any.
-        mixed = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        members = stored(members.join(mixed.select("bucket"), "bucket"), "buckets")
-        if members.isEmpty():
-            break
-        chance = F.pmod(F.xxhash64("bucket", "kind", F.lit(leaders)), F.lit(1 << 30)) / float(1 << 30)
-        heads = members.where(chance * F.col("size") < leaders).select(
-            "bucket", F.col("kind").alias("leader"), F.col("root").alias("of"))
-        pairs = members.join(heads, "bucket").where("root != of").select(
-            F.least("leader", "kind").alias("leader"), F.greatest("leader", "kind").alias("member")).distinct()
-        links = stored(links.union(_confirmed(pairs, sets, percent)), "links")
         roots = connected_components(links)
-        members = members.where(F.col("size") > leaders).drop("root")
+        labels = stored(alone.select("kind").join(roots.withColumnRenamed("node", "kind"), "kind", "left")
+                        .select("kind", F.coalesce("root", "kind").alias("root")), "labels")
+        # From here on a bucket holds components, which are few where a group of copies fills it.
+        inside = members.join(labels, "kind").select("bucket", "root").distinct()
+        mixed = inside.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+        inside = stored(inside.join(mixed, "bucket"), "buckets")
+        if inside.isEmpty():
+            break
+        chance = F.pmod(F.xxhash64("bucket", "root", F.lit(leaders)), F.lit(1 << 30)) / float(1 << 30)
+        chosen = inside.where(chance * F.col("size") < leaders).select("bucket", F.col("root").alias("other"))
+        sizes = labels.groupBy("root").agg(F.count(F.lit(1)).alias("n"))
+        pairs = inside.join(chosen, "bucket").where("root != other").select(
+            F.least("root", "other").alias("a"), F.greatest("root", "other").alias("b")).distinct()
+        pairs = (pairs.join(sizes.select(F.col("root").alias("a"), F.col("n").alias("na")), "a")
+                 .join(sizes.select(F.col("root").alias("b"), F.col("n").alias("nb")), "b"))
+        ends = F.when(F.col("na") < F.col("nb"), F.struct(F.col("a").alias("small"), F.col("b").alias("large"))).otherwise(
+            F.struct(F.col("b").alias("small"), F.col("a").alias("large")))
+        links = stored(links.union(_links_between(pairs.select(ends.alias("p")).select("p.*"), labels, sets, percent)), "links")
+        # Where no more components met than leaders were wanted, all of them have been compared.
+        members = members.join(inside.where(F.col("size") > leaders).select("bucket").distinct(), "bucket")
         leaders *= LEADERS
     roots = roots.withColumnRenamed("node", "kind")
     least = (kinds.select("kind", "id").join(roots, "kind").groupBy("root").agg(F.min("id").alias("least")))
