@@ -7,7 +7,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homescope.llm import minhash, packing, pieces, pii, quality, urls
+from homescope.llm import minhash, packing, pieces, pii, quality, urls, vectors
 from homescope.llm.storage import read_table, tokenizer_file
 
 #: Hosts and path beginnings that are allowed or blocked.
@@ -57,3 +57,13 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     judged = urls.judge_urls(pages, urls.alias_links(pages), urls.rule_table(spark, URL_RULES))
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest others of every embedding whose id is divisible by 20."""
+    return vectors.nearest(read_table(spark, data_dir, "embeddings"), F.col("id") % 20 == 0)
+
+
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of embeddings whose cosine is at least 0.95."""
+    return vectors.linked(read_table(spark, data_dir, "embeddings"))
