@@ -7,7 +7,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homescope.llm import minhash, packing, pieces, pii, quality, urls, vectors
+from homescope.llm import html, minhash, packing, pieces, pii, quality, urls, vectors
 from homescope.llm.storage import read_table, tokenizer_file
 
 #: Hosts and path beginnings that are allowed or blocked.
@@ -67,3 +67,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of embeddings whose cosine is at least 0.95."""
     return vectors.linked(read_table(spark, data_dir, "embeddings"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without its menus, adverts and other surroundings."""
+    pages = read_table(spark, data_dir, "pages")
+    return html.extract_main_text(pages, html.fit_extractor(pages))
