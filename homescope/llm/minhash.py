@@ -6,9 +6,10 @@ so a signature needs half as many permutations as one of minima only. Slices
 only if the full shingle sets are similar enough.
 
 Copies are first folded into one class each. Within a band bucket no pair is
-listed for its own sake: members are compared with one leader, which joins most
-groups of copies. Buckets that then still hold several components have those
-compared as wholes, until every two that meet in a bucket have been.
+listed for its own sake: members are compared with one leader, then what is left
+with the largest component so far, which joins most groups of copies. Buckets
+that still hold several components have those compared as wholes, until every
+two that meet in a bucket have been.
 """
 
 from __future__ import annotations
@@ -29,8 +30,9 @@ from homescope.llm.storage import stored
 PERMUTATIONS, BAND = 40, 5
 #: Members of a component that one task compares with a group of other documents, and the size of that group.
 BLOCK, GROUP = 512, 128
-#: Components of a bucket that meet all its others in the second round; each further round has as many times more.
-LEADERS = 16
+#: Rounds in which only the largest component of a bucket meets its others, and how many do so in the round after;
+#: each further round has as many times more.
+STARS, LEADERS = 2, 16
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(1, 2**63, PERMUTATIONS, np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = _RANDOM.integers(0, 2**63, PERMUTATIONS, np.uint64)
@@ -173,37 +175,39 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     kinds = sketches.where("kind IS NOT NULL").groupBy("kind").agg(F.min("id").alias("id"), F.min("bands").alias("bands"))
     members = kinds.select("kind", "id", F.posexplode("bands").alias("band", "value")).select(
         F.xxhash64("band", "value").alias("bucket"), "kind", "id")
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("kind").alias("first")).where("size > 1")
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(members.join(shared, "bucket"), "buckets")
     sets = stored(_candidate_sets(docs, members.where("id IS NOT NULL").select("id", "kind").distinct(),
                                   id_col, text_col, width), "sets")
-    alone = sets.select("kind", F.col("kind").alias("root"))
-    pairs = members.where("kind != first").select(F.col("kind").alias("small"), F.col("first").alias("large")).distinct()
-    links = stored(_links_between(pairs, alone, sets, percent), "links")
-    members, leaders = members.select("bucket", "kind"), LEADERS
+    labels, members = sets.select("kind", F.col("kind").alias("root")), members.select("bucket", "kind")
+    links = docs.sparkSession.createDataFrame([], "a long, b long")
+    roots, turn = connected_components(links), 0
     while True:
-        roots = connected_components(links)
-        labels = stored(alone.select("kind").join(roots.withColumnRenamed("node", "kind"), "kind", "left")
-                        .select("kind", F.coalesce("root", "kind").alias("root")), "labels")
-        # From here on a bucket holds components, which are few where a group of copies fills it.
+        # A bucket holds components, which become few where a group of copies fills it.
         inside = members.join(labels, "kind").select("bucket", "root").distinct()
         mixed = inside.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         inside = stored(inside.join(mixed, "bucket"), "buckets")
         if inside.isEmpty():
             break
-        chance = F.pmod(F.xxhash64("bucket", "root", F.lit(leaders)), F.lit(1 << 30)) / float(1 << 30)
-        chosen = inside.where(chance * F.col("size") < leaders).select("bucket", F.col("root").alias("other"))
         sizes = labels.groupBy("root").agg(F.count(F.lit(1)).alias("n"))
+        leaders = LEADERS ** max(0, turn - STARS + 1)
+        if turn < STARS:
+            chosen = inside.join(sizes, "root").groupBy("bucket").agg(F.max(F.struct("n", "root"))["root"].alias("other"))
+        else:
+            chance = F.pmod(F.xxhash64("bucket", "root", F.lit(turn)), F.lit(1 << 30)) / float(1 << 30)
+            chosen = inside.where(chance * F.col("size") < leaders).select("bucket", F.col("root").alias("other"))
         pairs = inside.join(chosen, "bucket").where("root != other").select(
             F.least("root", "other").alias("a"), F.greatest("root", "other").alias("b")).distinct()
         pairs = (pairs.join(sizes.select(F.col("root").alias("a"), F.col("n").alias("na")), "a")
                  .join(sizes.select(F.col("root").alias("b"), F.col("n").alias("nb")), "b"))
-        ends = F.when(F.col("na") < F.col("nb"), F.struct(F.col("a").alias("small"), F.col("b").alias("large"))).otherwise(
-            F.struct(F.col("b").alias("small"), F.col("a").alias("large")))
+        ends = F.when(F.col("na") > F.col("nb"), F.struct(F.col("b").alias("small"), F.col("a").alias("large"))).otherwise(
+            F.struct(F.col("a").alias("small"), F.col("b").alias("large")))
         links = stored(links.union(_links_between(pairs.select(ends.alias("p")).select("p.*"), labels, sets, percent)), "links")
         # Where no more components met than leaders were wanted, all of them have been compared.
-        members = members.join(inside.where(F.col("size") > leaders).select("bucket").distinct(), "bucket")
-        leaders *= LEADERS
+        members = members.join(inside.where(F.col("size") > max(2, leaders)).select("bucket").distinct(), "bucket")
+        roots, turn = connected_components(links), turn + 1
+        labels = stored(sets.select("kind").join(roots.withColumnRenamed("node", "kind"), "kind", "left")
+                        .select("kind", F.coalesce("root", "kind").alias("root")), "labels")
     roots = roots.withColumnRenamed("node", "kind")
     least = (kinds.select("kind", "id").join(roots, "kind").groupBy("root").agg(F.min("id").alias("least")))
     named = roots.join(least, "root").select("kind", "least")
