@@ -31,14 +31,15 @@ def _neighbour_pairs(points: DataFrame, eps: float) -> DataFrame:
     return left.join(right, ["gx", "gy"]).where(d <= eps).select("pid", "qid", "qw")
 
 
-def dbscan(rows: DataFrame, id_col: str, eps: float, min_points: int, max_rounds: int = 200) -> DataFrame:
+def dbscan(rows: DataFrame, id_col: str, eps: float, min_points: int) -> DataFrame:
     """``(id_col, cluster, is_noise)`` for rows with planar ``x, y``.
 
     Core points have at least ``min_points`` rows within ``eps`` (themselves
     included). Core points joined by chains of core neighbours form a
     cluster labelled by the smallest id among its core rows; a border point
     takes the lowest label among its core neighbours; the rest are -1.
-    Components are found by minimum-label propagation with pointer jumping;
+    Components are found by minimum-label propagation with pointer jumping,
+    until no label changes;
     every round is checkpointed.
     """
     checkpoint_root(rows.sparkSession)
@@ -51,7 +52,7 @@ def dbscan(rows: DataFrame, id_col: str, eps: float, min_points: int, max_rounds
              .join(core.withColumnRenamed("pid", "qid"), "qid", "left_semi")
              .select("pid", "qid").checkpoint())
     labels = core.withColumn("label", F.col("pid")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         hop = (edges.join(labels.withColumnRenamed("pid", "qid"), "qid")
                .groupBy("pid").agg(F.min("label").alias("label")))
         jumped = (hop.join(hop.select(F.col("pid").alias("label"), F.col("label").alias("l2")), "label", "left")

@@ -114,8 +114,10 @@ WHERE lower(trim(v.event_type)) IN ('view', 'click')
 TOP_VIEWED_LISTINGS_SQL = f"""
 WITH {CURRENT_LISTINGS},
 c AS (
-  SELECT listing_id, count(DISTINCT event_id) AS views FROM page_views
-  WHERE lower(trim(event_type)) = 'view' AND listing_id IN (SELECT listing_id FROM cur)
+  SELECT listing_id, count(*) AS views
+  FROM (SELECT arg_min(listing_id, (ingested_at, listing_id)) AS listing_id FROM page_views
+        WHERE lower(trim(event_type)) = 'view' GROUP BY event_id)
+  WHERE listing_id IN (SELECT listing_id FROM cur)
   GROUP BY 1
 )
 SELECT * FROM (
@@ -377,7 +379,7 @@ s AS (
   SELECT lower(trim(name)) AS k, arg_min(lat, facility_id) AS lat, arg_min(lng, facility_id) AS lng
   FROM facilities WHERE kind IN ('mrt', 'lrt') GROUP BY 1
 ),
-r0 AS (SELECT p.*, s.lat, s.lng FROM preferences p JOIN s ON lower(trim(p.location)) = s.k),
+r0 AS (SELECT p.*, s.lat, s.lng FROM preferences p JOIN s ON lower(trim(p.location)) = s.k AND s.lat IS NOT NULL AND s.lng IS NOT NULL),
 r AS (
   SELECT r0.request_id, r0.n, r0.sales_type, r0.price_cat, r0.size_cat, r0.lease_cat,
          arg_min(a.cluster, ((r0.lat - a.lat) ^ 2 + (r0.lng - a.lng) ^ 2, a.cluster))::INTEGER AS cluster
@@ -482,7 +484,7 @@ h AS (SELECT {MERCATOR} FROM facilities WHERE kind = 'hospital' AND lat IS NOT N
 f AS (SELECT *, CASE WHEN lat IS NOT NULL AND lng IS NOT NULL THEN
         (EXISTS (SELECT 1 FROM h WHERE sqrt((h.x - p.x) ^ 2 + (h.y - p.y) ^ 2) < 3000))::INTEGER END AS c FROM p),
 a AS (SELECT planning_area, count(*) AS listings, median(price) FILTER (WHERE price > 0) AS median_price,
-             round_even(100.0 * avg(c), 2) AS covered_pct FROM f GROUP BY 1),
+             round_even(100.0 * sum(c) / count(c), 2) AS covered_pct FROM f GROUP BY 1),
 m AS (SELECT planning_area, count(*) AS malls FROM facilities WHERE kind = 'mall' GROUP BY 1),
 d AS (SELECT planning_area, sum(population) / sum(area_size) AS density FROM subzones GROUP BY 1)
 SELECT a.planning_area, a.listings, a.median_price, coalesce(m.malls, 0) AS malls, d.density, a.covered_pct
@@ -620,7 +622,7 @@ WITH {CURRENT_LISTINGS}, {CLUSTERED},
 s AS (SELECT lower(trim(name)) AS k, arg_min(lat, facility_id) AS lat, arg_min(lng, facility_id) AS lng
       FROM facilities WHERE kind IN ('mrt', 'lrt') GROUP BY 1),
 r AS (SELECT p.request_id, arg_min(a.cluster, ((s.lat - a.lat) ^ 2 + (s.lng - a.lng) ^ 2, a.cluster))::INTEGER AS cluster
-      FROM preferences p JOIN s ON lower(trim(p.location)) = s.k, area_centroids a GROUP BY 1)
+      FROM preferences p JOIN s ON lower(trim(p.location)) = s.k AND s.lat IS NOT NULL AND s.lng IS NOT NULL, area_centroids a GROUP BY 1)
 SELECT r.request_id, ac.listing_id, r.cluster FROM r JOIN ac ON r.cluster = ac.cluster
 """
 

@@ -16,7 +16,7 @@ class LookupStore:
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self.root}/lookup={name}"
 
     def save(self, name: str, table: DataFrame) -> None:
         table.select(F.col("key").cast("string"), F.col("value").cast("double")) \
@@ -37,7 +37,7 @@ class LookupStore:
 
     def load_all(self, names: list[str]) -> DataFrame:
         parts = [self.spark.read.schema("key string, value double")
-                 .parquet(f"{self.root}/lookup={name}").select(F.lit(name).alias("lookup"), "key", "value")
+                 .parquet(self.path(name)).select(F.lit(name).alias("lookup"), "key", "value")
                  for name in names]
         out = parts[0]
         for p in parts[1:]:
