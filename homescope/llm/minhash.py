@@ -5,22 +5,24 @@ so a signature needs half as many permutations as one of minima only. Slices
 (bands) of the signature that agree make candidates; a candidate becomes a link
 only if the full shingle sets are similar enough.
 
-Copies are first folded into one class each. Within a band bucket no pair is
-listed for its own sake: members are compared with one leader, then what is left
-with the largest component so far, which joins most groups of copies. Buckets
-that still hold several components have those compared as wholes, until every
-two that meet in a bucket have been.
+Copies are first folded into one class each. The members of a band bucket are
+compared inside one task, which returns only the links that hold them together,
+never all pairs. A bucket too large for one task is cut into blocks; afterwards
+those of its members that are not in its largest component meet all the others,
+so no two members of a bucket stay uncompared unless links join them already.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homescope.llm.components import connected_components
@@ -28,11 +30,10 @@ from homescope.llm.storage import stored
 
 #: Permutations, and signature values to a band.
 PERMUTATIONS, BAND = 40, 5
-#: Members of a component that one task compares with a group of other documents, and the size of that group.
-BLOCK, GROUP = 512, 128
-#: Rounds in which only the largest component of a bucket meets its others, and how many do so in the round after;
-#: each further round has as many times more.
-STARS, LEADERS = 2, 16
+#: Shingle hashes that are compared in one go: 2 MB of them. Larger buckets are cut into blocks of this size.
+BLOCK_HASHES = 1 << 18
+#: Links that a task gathers before it hands them on.
+_LINKS_AT_ONCE = 10_000
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(1, 2**63, PERMUTATIONS, np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = _RANDOM.integers(0, 2**63, PERMUTATIONS, np.uint64)
@@ -110,58 +111,84 @@ def _candidate_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: s
     return found.dropDuplicates(["kind"])  # an id may repeat, with the same text or another
 
 
-def _links_between(pairs: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` that join the components named in ``pairs`` (``small, large``), if there are any.
+def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links (places in ``sets``) that join all sets which chains of similar sets connect, one fewer than those have.
 
-    ``labels`` gives the component (``root``) of each ``kind``. Members of a
-    large component go to blocks, and those of its partners to groups that
-    visit every block, so the rows sent grow with the members and not with
-    their pairs. A task holds one group of partners; of the links that join one
-    of them to the component, one is enough.
+    Sets hold distinct values and are not empty. A search from each set that no
+    link has reached yet compares its way outwards, and ends with the last one.
     """
-    heads = pairs.join(labels, F.col("small") == F.col("root")).select("large", "kind").distinct()
-    sizes = labels.groupBy("root").agg((F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    shape = (heads.groupBy("large").agg((F.count(F.lit(1)) / GROUP).cast("int").alias("groups"))
-             .join(sizes, F.col("large") == F.col("root")).select("large", "groups", "blocks"))
-    part = lambda n: F.pmod(F.xxhash64("kind"), F.col(n) + 1).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n)))
-    heads = heads.join(shape, "large").select(
-        "large", part("groups").alias("group"), every("blocks").alias("block"), F.lit(False).alias("tail"), "kind")
-    tails = labels.join(shape, F.col("root") == F.col("large")).select(
-        "large", every("groups").alias("group"), part("blocks").alias("block"), F.lit(True).alias("tail"), "kind")
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    values, found = np.unique(np.concatenate(sets), return_inverse=True)
+    own, waiting, links = np.zeros(len(values), bool), np.ones(len(sets), bool), []
+    for first in range(len(sets)):
+        reached = [first] if waiting[first] else []
+        waiting[first] = False
+        while reached and waiting.any():
+            at = reached.pop()
+            mine = found[starts[at]:starts[at] + sizes[at]]
+            own[mine] = True
+            shared = np.add.reduceat(own[found], starts, dtype=np.int64)
+            own[mine] = False
+            near = np.flatnonzero(waiting & (100 * shared >= percent * (sizes + sizes[at] - shared))).tolist()
+            waiting[near] = False
+            reached += near
+            links += [(at, other) for other in near]
+    return links
+
+
+def _links_within(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that hold together the members of each group (``group, kind``)."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, open_, heads = None, False, {}
-        for batch in batches:
-            links = []
-            for *here, tail, kind, data in zip(*(c.to_pylist() for c in batch.columns)):
-                found = np.frombuffer(data, np.uint64)
-                if here != at or (open_ and not tail):
-                    at, heads = here, {}
-                open_ = tail
-                if not tail:
-                    heads[kind] = found
-                    continue
-                fits = [(k, h) for k, h in heads.items()
-                        if 100 * min(len(h), len(found)) >= percent * max(len(h), len(found))]
-                if not fits:
-                    continue
-                every_hash, sizes = np.concatenate([h for _, h in fits]), np.array([len(h) for _, h in fits])
-                hit = found[np.minimum(np.searchsorted(found, every_hash), len(found) - 1)] == every_hash
-                shared = np.add.reduceat(hit, np.cumsum(sizes) - sizes, dtype=np.int64)
-                for k in np.flatnonzero(100 * shared >= percent * (sizes + len(found) - shared)):
-                    links.append((fits[k][0], kind))
-                    del heads[fits[k][0]]
-            a, b = zip(*links) if links else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-
-    order = ["large", "group", "block", "tail"]
-    return (heads.union(tails).join(sets, "kind").repartition("large", "group", "block").sortWithinPartitions(*order)
-            .select(*order, "kind", "shingles").mapInArrow(compare, "a long, b long"))
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        batch_of = lambda links: pa.RecordBatch.from_arrays(
+            [pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+        links = []
+        for _, group in groupby(rows, itemgetter(0)):
+            kinds, found = zip(*((kind, np.frombuffer(data, np.uint64)) for _, kind, data in group))
+            links += [(kinds[a], kinds[b]) for a, b in spanning_links(found, percent)]
+            if len(links) >= _LINKS_AT_ONCE:
+                yield batch_of(links)
+                links = []
+        yield batch_of(links)
+
+    return (groups.join(sets, "kind").repartition("group").sortWithinPartitions("group")
+            .select("group", "kind", "shingles").mapInArrow(compare, "a long, b long"))
+
+
+def _blocks(hashes: str, block_hashes: int) -> Column:
+    return F.ceil(F.col(hashes) / block_hashes).cast("int")
+
+
+def _part(count: str) -> Column:
+    """Which of ``count`` blocks of its bucket a member belongs to."""
+    return F.pmod(F.xxhash64("bucket", "kind"), F.col(count)).cast("int")
+
+
+def _groups_across(members: DataFrame, components: DataFrame, block_hashes: int) -> DataFrame:
+    """``group, kind``: for buckets cut into blocks, what has to meet after each block was compared.
+
+    Members outside the largest component of their bucket go with each of its
+    blocks, and the blocks with each group of such members. Rows grow with the
+    members times the groups that the unlinked ones fill.
+    """
+    rooted = members.join(components.withColumnRenamed("node", "kind"), "kind", "left").withColumn(
+        "root", F.coalesce("root", "kind"))
+    main = (rooted.groupBy("bucket", "root").agg(F.sum("n").alias("n"))
+            .groupBy("bucket").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.sum("n").alias("all")))
+    rooted = rooted.join(main, "bucket")
+    apart = rooted.where("root != main")
+    shape = apart.groupBy("bucket").agg(F.sum("n").alias("apart")).select("bucket", _blocks("apart", block_hashes).alias("parts"))
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    sized = lambda rows: rows.join(shape, "bucket").withColumn("blocks", _blocks("all", block_hashes))
+    met = sized(apart).select("bucket", "kind", _part("parts").alias("part"), every("blocks").alias("block")).union(
+        sized(rooted).select("bucket", "kind", every("parts").alias("part"), _part("blocks").alias("block")))
+    return met.select(F.xxhash64("bucket", "part", "block").alias("group"), "kind").distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                    id_col: str = "doc_id", text_col: str = "text", block_hashes: int = BLOCK_HASHES) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
     Documents are linked if ``100 * intersection >= percent * union`` of their
@@ -169,45 +196,28 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     links lead to, and ``kept`` marks the document that bears it. Null, empty
     and blank texts link with nothing. Of repeated rows each is returned with
     the same component. Rows without an id link with exact copies only and never
-    name a component that has an id. Other columns are not read.
+    name a component that has an id. Other columns are not read. ``block_hashes``
+    bounds what one task compares at once and does not change the result.
     """
     sketches = stored(_sketches(docs, id_col, text_col, width), "sketches")
-    kinds = sketches.where("kind IS NOT NULL").groupBy("kind").agg(F.min("id").alias("id"), F.min("bands").alias("bands"))
-    members = kinds.select("kind", "id", F.posexplode("bands").alias("band", "value")).select(
-        F.xxhash64("band", "value").alias("bucket"), "kind", "id")
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    kinds = sketches.where("kind IS NOT NULL").groupBy("kind").agg(
+        F.min("id").alias("id"), F.min("n").alias("n"), F.min("bands").alias("bands"))
+    members = kinds.where("id IS NOT NULL").select("kind", "id", "n", F.posexplode("bands").alias("band", "value")).select(
+        F.xxhash64("band", "value").alias("bucket"), "kind", "id", "n")
+    shared = members.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("size"), F.sum("n").alias("all"), F.min("kind").alias("first")).where("size > 1")
     members = stored(members.join(shared, "bucket"), "buckets")
-    sets = stored(_candidate_sets(docs, members.where("id IS NOT NULL").select("id", "kind").distinct(),
-                                  id_col, text_col, width), "sets")
-    labels, members = sets.select("kind", F.col("kind").alias("root")), members.select("bucket", "kind")
-    links = docs.sparkSession.createDataFrame([], "a long, b long")
-    roots, turn = connected_components(links), 0
-    while True:
-        # A bucket holds components, which become few where a group of copies fills it.
-        inside = members.join(labels, "kind").select("bucket", "root").distinct()
-        mixed = inside.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-        inside = stored(inside.join(mixed, "bucket"), "buckets")
-        if inside.isEmpty():
-            break
-        sizes = labels.groupBy("root").agg(F.count(F.lit(1)).alias("n"))
-        leaders = LEADERS ** max(0, turn - STARS + 1)
-        if turn < STARS:
-            chosen = inside.join(sizes, "root").groupBy("bucket").agg(F.max(F.struct("n", "root"))["root"].alias("other"))
-        else:
-            chance = F.pmod(F.xxhash64("bucket", "root", F.lit(turn)), F.lit(1 << 30)) / float(1 << 30)
-            chosen = inside.where(chance * F.col("size") < leaders).select("bucket", F.col("root").alias("other"))
-        pairs = inside.join(chosen, "bucket").where("root != other").select(
-            F.least("root", "other").alias("a"), F.greatest("root", "other").alias("b")).distinct()
-        pairs = (pairs.join(sizes.select(F.col("root").alias("a"), F.col("n").alias("na")), "a")
-                 .join(sizes.select(F.col("root").alias("b"), F.col("n").alias("nb")), "b"))
-        ends = F.when(F.col("na") > F.col("nb"), F.struct(F.col("b").alias("small"), F.col("a").alias("large"))).otherwise(
-            F.struct(F.col("a").alias("small"), F.col("b").alias("large")))
-        links = stored(links.union(_links_between(pairs.select(ends.alias("p")).select("p.*"), labels, sets, percent)), "links")
-        # Where no more components met than leaders were wanted, all of them have been compared.
-        members = members.join(inside.where(F.col("size") > max(2, leaders)).select("bucket").distinct(), "bucket")
-        roots, turn = connected_components(links), turn + 1
-        labels = stored(sets.select("kind").join(roots.withColumnRenamed("node", "kind"), "kind", "left")
-                        .select("kind", F.coalesce("root", "kind").alias("root")), "labels")
+    sets = stored(_candidate_sets(docs, members.select("id", "kind").distinct(), id_col, text_col, width), "sets")
+    # Small buckets with the same first member mostly hold the same ones, so they are compared together.
+    group = F.when(F.col("all") * (2 * PERMUTATIONS // BAND) <= block_hashes, F.col("first")).otherwise(
+        F.xxhash64("bucket", _part("blocks")))
+    groups = members.withColumn("blocks", _blocks("all", block_hashes)).select(group.alias("group"), "kind").distinct()
+    links = stored(_links_within(groups, sets, percent), "links")
+    roots = connected_components(links)
+    cut = members.where(F.col("all") > block_hashes).select("bucket", "kind", "n")
+    across = stored(_groups_across(cut, roots, block_hashes), "groups")
+    if not across.isEmpty():
+        roots = connected_components(links.union(_links_within(across, sets, percent)))
     roots = roots.withColumnRenamed("node", "kind")
     least = (kinds.select("kind", "id").join(roots, "kind").groupBy("root").agg(F.min("id").alias("least")))
     named = roots.join(least, "root").select("kind", "least")

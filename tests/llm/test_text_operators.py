@@ -91,6 +91,29 @@ def test_near_duplicates_equal_brute_force(docs):
     assert minhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_groups_of_edited_copies_do_not_depend_on_the_blocks_of_a_task(spark):
+    rng = np.random.default_rng(8)
+    base, texts = [f"w{k}" for k in range(120)], []
+    for _ in range(150):  # from hardly edited copies to ones that link with nothing
+        words = list(base)
+        for k in rng.integers(0, 120, rng.integers(0, 12)):
+            words[k] = f"x{rng.integers(1 << 30)}"
+        texts.append(" ".join(words))
+    sets = [minhash.shingles(t.encode(), 3) for t in texts]
+    least = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            both = len(np.intersect1d(sets[a], sets[b]))
+            if 100 * both >= 85 * (len(sets[a]) + len(sets[b]) - both):
+                low, high = sorted((least[a], least[b]))
+                least = [low if x == high else x for x in least]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert 1 < len(set(least)) < 150
+    for block_hashes in (1500, minhash.BLOCK_HASHES):
+        found = minhash.near_duplicates(table, 3, 85, block_hashes=block_hashes).collect()
+        assert {r.doc_id: r.component_id for r in found} == dict(enumerate(least))
+
+
 def test_quality_is_learnt_from_labels_and_held_out_rows_agree(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     rows = quality.score_quality(docs, labels).join(labels, "doc_id").where("held_out").collect()
