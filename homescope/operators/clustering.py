@@ -47,31 +47,31 @@ def centres_from_table(table: DataFrame, id_col: str, cols: list[str]) -> list[t
     return sorted((int(r[0]), [float(r[c]) for c in cols]) for r in rows)
 
 
-def lloyd(points: DataFrame, cols: list[str], centers: list[tuple[int, list[float]]],
-          max_iter: int = 50) -> tuple[list[tuple[int, list[float]]], float]:
-    """Lloyd iterations until the assignment is stable; returns (centres, cost).
+def lloyd(points: DataFrame, cols: list[str],
+          centers: list[tuple[int, list[float]]]) -> tuple[list[tuple[int, list[float]]], float]:
+    """Lloyd steps until no row changes its cluster; returns (centres, cost).
 
     Each step is one aggregate over the cached points. Empty clusters keep
-    their previous centre. The cost never increases from the starting centres.
+    their previous centre. The cost falls in every step; where rounding keeps
+    it from falling, rows only change between equally near centres, so the
+    steps end there too.
     """
-    for _ in range(max_iter):
-        stats = (assign(points, cols, centers, "_c").groupBy("_c")
-                 .agg(*[F.avg(c).alias(c) for c in cols]).collect())
+    before, least = None, float("inf")
+    while True:
+        placed = assign(points, cols, centers, "_c", "_d2")
+        placed = assign(placed, cols, before, "_was") if before else placed.withColumn("_was", F.lit(None).cast("int"))
+        stats = placed.groupBy("_c").agg(
+            F.sum("_d2").alias("_cost"), F.count(F.when(~F.col("_c").eqNullSafe(F.col("_was")), 1)).alias("_moved"),
+            *[F.avg(c).alias(c) for c in cols]).collect()
+        now = float(sum(r["_cost"] or 0.0 for r in stats))
+        if not any(r["_moved"] for r in stats) or now >= least:
+            return centers, now
         means = {int(r["_c"]): [float(r[c]) for c in cols] for r in stats}
-        new = [(i, means.get(i, c)) for i, c in centers]
-        if all(np.allclose(a[1], b[1], rtol=0, atol=0) for a, b in zip(new, centers)):
-            break
-        centers = new
-    return centers, cost(points, cols, centers)
-
-
-def cost(points: DataFrame, cols: list[str], centers) -> float:
-    """Total squared distance of points to their nearest centre."""
-    return float(assign(points, cols, centers, "_c", "_d2").agg(F.sum("_d2")).first()[0] or 0.0)
+        before, least, centers = centers, now, [(i, means.get(i, c)) for i, c in centers]
 
 
 def kmeans(points: DataFrame, cols: list[str], k: int, seed: int = 0, max_iter: int = 300,
-           restarts: int = 1, polish_iter: int = 50) -> tuple[list[tuple[int, list[float]]], float]:
+           restarts: int = 1) -> tuple[list[tuple[int, list[float]]], float]:
     """MLlib k-means (k-means|| start), best of ``restarts`` seeds, then Lloyd steps.
 
     Returns the centres as ``(cluster, coordinates)`` and the final cost.
@@ -84,7 +84,7 @@ def kmeans(points: DataFrame, cols: list[str], k: int, seed: int = 0, max_iter:
         if best is None or cost_r < best[1]:
             best = (model, cost_r)
     centers = [(i, [float(v) for v in c]) for i, c in enumerate(best[0].clusterCenters())]
-    return lloyd(points, cols, centers, polish_iter)
+    return lloyd(points, cols, centers)
 
 
 def bisecting(points: DataFrame, cols: list[str], k: int, seed: int = 0) -> list[tuple[int, list[float]]]:

@@ -15,7 +15,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homescope.sources.tables import LISTINGS, latest_rows
+from homescope.sources.tables import LISTINGS, latest_rows, read_if_present
 
 
 class SnapshotTable:
@@ -28,11 +28,8 @@ class SnapshotTable:
         return f"{self.root}/_commits"
 
     def commits(self) -> list[dict]:
-        try:
-            rows = self.spark.read.text(self._log_path()).collect()
-        except Exception:
-            return []
-        entries = [json.loads(r.value) for r in rows if r.value]
+        log = read_if_present(lambda: self.spark.read.text(self._log_path()))
+        entries = [json.loads(r.value) for r in log.collect() if r.value] if log is not None else []
         return sorted(entries, key=lambda e: e["version"])
 
     def current(self) -> DataFrame | None:

@@ -12,20 +12,24 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "homescope",
-                  shuffle_partitions: int = 8, driver_memory: str = "8g") -> SparkSession:
-    """A session configured for these jobs (adaptive execution on, UI off)."""
-    return (
+                  shuffle_partitions: int | None = None, driver_memory: str = "8g") -> SparkSession:
+    """A session configured for these jobs (adaptive execution on, UI off).
+
+    The number of shuffle partitions is left as configured unless one is given.
+    """
+    builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.driver.memory", driver_memory)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .getOrCreate()
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:

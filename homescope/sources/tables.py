@@ -6,6 +6,9 @@ on inference, and so that Parquet scans prune to the columns a job selects.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,3 +127,13 @@ def current_listings(listings: DataFrame, columns: list[str] | None = None) -> D
 def read_current_listings(spark: SparkSession, data_dir: str,
                           columns: list[str] | None = None) -> DataFrame:
     return current_listings(read_table(spark, data_dir, "listings"), columns)
+
+
+def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if its path does not exist; any other failure is raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

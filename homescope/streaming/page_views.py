@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homescope.functions import text
-from homescope.sources.tables import PAGE_VIEWS
+from homescope.sources.tables import PAGE_VIEWS, read_if_present
 
 EVENT_COLUMNS = [f.name for f in PAGE_VIEWS.fields]
 
@@ -51,13 +51,11 @@ def ingest_page_views(spark: SparkSession, source: str, table: str, checkpoint:
     """Run the ingestion stream until the available input is processed."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = earliest_delivery(_normalise(batch))
-        try:
-            existing = spark.read.schema(PAGE_VIEWS).parquet(f"{table}/batch=*")
+        existing = read_if_present(lambda: spark.read.schema(PAGE_VIEWS).parquet(f"{table}/batch=*"))
+        if existing is not None:
             # Ids committed by earlier batches only; a replay of this batch is overwritten.
-            prior = existing.where(F.input_file_name().contains(f"/batch={batch_id}/") == F.lit(False))
+            prior = existing.where(~F.input_file_name().contains(f"/batch={batch_id}/"))
             fresh = fresh.join(prior.select("event_id"), "event_id", "left_anti")
-        except Exception:
-            pass
         fresh.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     query = (read_event_stream(spark, source).writeStream.foreachBatch(write_batch)

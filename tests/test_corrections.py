@@ -2,10 +2,16 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
+
+from homescope.operators import clustering
 from homescope.operators.density import dbscan
-from homescope.plans import recommend_jobs
+from homescope.operators.snapshot import SnapshotTable
+from homescope.plans import model_jobs, recommend_jobs
 from homescope.session import work_path
 from homescope.sources.lookup_store import LookupStore
+from homescope.sources.tables import read_if_present
 
 
 def test_a_lookup_stored_with_others_loads_by_name(spark):
@@ -29,3 +35,42 @@ def test_an_event_delivered_again_for_another_listing_counts_once(spark, monkeyp
 def test_a_long_chain_of_points_is_one_cluster(spark):
     points = spark.createDataFrame([(i, float(i), 0.0) for i in range(300)], "id long, x double, y double")
     assert {r.cluster for r in dbscan(points, "id", 1.0, 2).collect()} == {0}
+
+
+def test_lloyd_steps_go_on_until_no_row_changes_cluster(spark):
+    points = spark.createDataFrame([(float(i), 0.0) for i in range(400)], "x double, y double").persist()
+    centres, cost = clustering.lloyd(points, ["x", "y"], [(0, [0.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 0.0])])
+    placed = {}
+    for x in range(400):
+        placed.setdefault(min(centres, key=lambda c: (abs(c[1][0] - x), c[0]))[0], []).append(x)
+    assert all(abs(c[0] - sum(placed[i]) / len(placed[i])) < 1e-9 for i, c in centres)
+    assert cost == pytest.approx(sum((x - dict(centres)[i][0]) ** 2 for i, xs in placed.items() for x in xs))
+
+
+def test_merging_goes_on_after_a_stop_and_takes_batches_in_any_order(spark):
+    root, rows = work_path(spark, "snapshot"), "id long, at long, price double"
+    schema = spark.createDataFrame([], rows).schema
+    batches = {"late": [(1, 5, 50.0), (2, 5, 20.0)], "early": [(1, 3, 30.0), (3, 3, 33.0)], "last": [(2, 9, 90.0)]}
+    for name in ("late", "early", "early", "last"):  # a new table object each time, as after a restart
+        SnapshotTable(spark, root, "id", "at", schema).merge(name, spark.createDataFrame(batches[name], rows))
+    table = SnapshotTable(spark, root, "id", "at", schema)
+    assert len(table.commits()) == 3
+    assert sorted(map(tuple, table.current().collect())) == [(1, 5, 50.0), (2, 9, 90.0), (3, 3, 33.0)]
+
+
+def test_only_a_missing_path_counts_as_an_absent_table(spark):
+    assert read_if_present(lambda: spark.read.text(work_path(spark, "none") + "/missing")) is None
+    with pytest.raises(AnalysisException):
+        read_if_present(lambda: spark.range(1).select("no_such_column"))
+
+
+@pytest.mark.parametrize("target", ["price", "log_price", "rate"])
+def test_price_models_learn_from_every_priced_listing(spark, sf001, monkeypatch, target):
+    read = model_jobs.current_model_listings
+    no_area = lambda *a: read(*a).selectExpr("* EXCEPT (size_sqft)", "IF(listing_id % 50 = 0, 0D, size_sqft) AS size_sqft")
+    monkeypatch.setattr(model_jobs, "current_model_listings", no_area)
+    data = model_jobs.ModelData(spark, sf001, target=target)
+    assert data.train_vec.count() == data.cur.where("price > 0").count()
+    back = data.to_price(data.train_vec.withColumnRenamed("label", "prediction"))
+    assert back.where("abs(price_pred - price) > 1e-6 * price").isEmpty()
+    data.release()
