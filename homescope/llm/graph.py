@@ -121,15 +121,19 @@ class NavigableGraph:
                 ids = self._beam(queries, links, len(links), ids, 8)[0]
         return self._beam(queries, self.links[0], size, ids[:, :width], width)
 
+    def _scan(self, queries: np.ndarray, width: int) -> tuple:
+        near = queries @ self.vectors.T
+        ids = np.argsort(-near, axis=1)[:, :width]
+        return ids, np.take_along_axis(near, ids, 1)
+
     def search(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Up to ``width`` nodes near each of ``queries`` (unit length), best first, and their inner products."""
         queries, width = np.ascontiguousarray(queries, np.float32), min(width, len(self.vectors))
-        if not self.links:  # all nodes are top nodes
-            near = queries @ self.vectors.T
-            ids = np.argsort(-near, axis=1)[:, :width]
-            return ids, np.take_along_axis(near, ids, 1)
+        # A beam as wide as a quarter of the graph would visit nearly all nodes, at a higher price than looking at each.
+        scan = not self.links or 4 * width >= len(self.vectors)
         size = max(1, BATCH * 50_000 // max(len(self.vectors), 50_000))
-        found = [self._search(queries[k:k + size], width, len(self.vectors)) for k in range(0, len(queries), size)]
+        found = [self._scan(queries[k:k + size], width) if scan else self._search(queries[k:k + size], width, len(self.vectors))
+                 for k in range(0, len(queries), size)]
         ids, near = zip(*found) if found else ([np.zeros((0, width), np.int64)], [np.zeros((0, width))])
         return np.concatenate(ids), np.concatenate(near)
 

@@ -24,6 +24,8 @@ from homescope.llm.storage import stored
 SAMPLE, LIST, MOST_LISTS, COPIES = 50_000, 100, 4096, 3
 #: A list is read if its distance is at most this many times the nearest one's; a vector is copied into it likewise.
 READ_RATIO, COPY_RATIO = 1.25, 1.08
+#: Lists that a search for lists finds at first, and queries that a task answers together.
+BEAM, ASKED = 64, 256
 #: Copies of vectors in one task of a search, vectors of a shard, and shards at least.
 BUNDLE, SHARD, LEAST_SHARDS = 20_000, 100_000, 4
 #: Vectors that one task looks up in a shard, vectors in a recall audit, and the recall it asks for.
@@ -76,11 +78,21 @@ class _Lists:
         vectors = vectors / self.norm
         return np.append(vectors, np.sqrt(np.maximum(0, 1 - (vectors ** 2).sum(1)))[:, None], axis=1)
 
-    def near(self, unit: np.ndarray, most: int, ratio: float) -> list[np.ndarray]:
-        """For each vector the nearest lists, up to ``most``, whose distance is within ``ratio`` of the nearest's."""
-        ids, near = self.graph.search(unit, most)
-        distance = np.sqrt(np.maximum(0, 2 - 2 * near))
-        return [i[d <= ratio * d[0] + 1e-9] for i, d in zip(ids, distance)]
+    def near(self, unit: np.ndarray, most: int, ratio: float) -> np.ndarray:
+        """For each vector the nearest lists, up to ``most``, whose distance is within ``ratio`` of the nearest's.
+
+        The beam widens for the vectors for which even the last list found is that near.
+        """
+        found, left, width = np.empty(len(unit), object), np.arange(len(unit)), min(most, BEAM)
+        while len(left):
+            ids, near = self.graph.search(unit[left], width)
+            distance = np.sqrt(np.maximum(0, 2 - 2 * near))
+            within = distance <= ratio * distance[:, :1] + 1e-9
+            more = within[:, -1] & (width < min(most, len(self.graph.vectors)))
+            for i, own, sure in zip(left[~more], ids[~more], within[~more]):
+                found[i] = own[sure]
+            left, width = left[more], min(most, 4 * width)
+        return found
 
 
 def nearest(rows: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -126,23 +138,33 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_i
     data = dealt.where("NOT asks").withColumn("bundle", home)
     asked = dealt.where("asks").withColumn("bundle", F.explode(F.sequence(F.lit(0), F.lit(bundles - 1))))
 
+    def by_list(column: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``column`` ordered by the lists they name, and where each list's begin; one more for the end."""
+        places = np.repeat(np.arange(len(column)), column.map(len))
+        order = np.argsort(flat := np.concatenate([*column, np.zeros(0, np.int64)]).astype(np.int64), kind="stable")
+        return places[order], np.searchsorted(flat[order], np.arange(len(lists.graph.vectors) + 1))
+
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        ids, vectors, out = left["id"].to_numpy(), _matrix(left["vector"]), []
-        posts = np.repeat(np.arange(len(left)), left["lists"].map(len))
-        order = np.argsort(flat := np.concatenate([*left["lists"], np.zeros(0, np.int64)]).astype(np.int64), kind="stable")
-        posts, ends = posts[order], np.searchsorted(flat[order], np.arange(len(lists.graph.vectors) + 1))
-        for query, vector, own in zip(right["id"], right["vector"], right["lists"]):
-            at = np.unique(np.concatenate([posts[ends[i]:ends[i + 1]] for i in own]))
-            at = at[ids[at] != query]
+        out = [pd.DataFrame({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})]
+        ids, vectors, (posts, post_ends) = left["id"].to_numpy(), _matrix(left["vector"]), by_list(left["lists"])
+        for first in range(0, len(right) if len(left) else 0, ASKED):
+            part = right.iloc[first:first + ASKED]
+            asked, own, (readers, reader_ends) = _matrix(part["vector"]), part["id"].to_numpy(), by_list(part["lists"])
+            score = np.full((len(part), len(ids)), -np.inf)
+            for i in np.flatnonzero((np.diff(reader_ends) > 0) & (np.diff(post_ends) > 0)):
+                who, at = readers[reader_ends[i]:reader_ends[i + 1]], posts[post_ends[i]:post_ends[i + 1]]
+                score[who[:, None], at] = asked[who] @ vectors[at].T
+            score[own[:, None] == ids] = -np.inf
+            least = np.partition(score, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(part), -np.inf)
+            rounding = 1e-12 * lists.norm * np.linalg.norm(asked, axis=1)
+            row, at = np.nonzero((score >= (least - rounding)[:, None]) & (score > -np.inf))
             # A sum over each row alone, so that equal vectors have equal scores wherever they lie.
-            score = np.einsum("ij,j->i", vectors[at], vector) if len(at) else np.zeros(0)
-            if len(at) > 2 * k:
-                near = score >= np.partition(score, -k)[-k] - 1e-9 * (1 + np.abs(score).max())
-                at = at[near]
-            score = (vectors[at] * vector).sum(axis=1)
-            best = np.lexsort((ids[at], -score))[:k]
-            out.append(pd.DataFrame({"query_id": query, "vec_id": ids[at][best], "score": score[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            exact = (vectors[at] * asked[row]).sum(axis=1)
+            order = np.lexsort((ids[at], -exact, row))
+            row, at, exact = row[order], at[order], exact[order]
+            best = np.arange(len(row)) - np.searchsorted(row, row) < k
+            out.append(pd.DataFrame({"query_id": own[row[best]], "vec_id": ids[at[best]], "score": exact[best]}))
+        return pd.concat(out)
 
     found = data.groupBy("bundle").cogroup(asked.groupBy("bundle")).applyInPandas(
         search, "query_id long, vec_id long, score double")
