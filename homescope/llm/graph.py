@@ -123,14 +123,16 @@ class NavigableGraph:
 
     def _scan(self, queries: np.ndarray, width: int) -> tuple:
         near = queries @ self.vectors.T
-        ids = np.argsort(-near, axis=1)[:, :width]
-        return ids, np.take_along_axis(near, ids, 1)
+        ids = np.argpartition(-near, width - 1, axis=1)[:, :width]
+        near = np.take_along_axis(near, ids, 1)
+        order = np.argsort(-near, axis=1)
+        return np.take_along_axis(ids, order, 1), np.take_along_axis(near, order, 1)
 
     def search(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Up to ``width`` nodes near each of ``queries`` (unit length), best first, and their inner products."""
         queries, width = np.ascontiguousarray(queries, np.float32), min(width, len(self.vectors))
-        # A beam as wide as a quarter of the graph would visit nearly all nodes, at a higher price than looking at each.
-        scan = not self.links or 4 * width >= len(self.vectors)
+        # A beam looks at the links of each node it keeps: where those outnumber the nodes, it is quicker to look at each node.
+        scan = not self.links or width * DEGREE >= len(self.vectors)
         size = max(1, BATCH * 50_000 // max(len(self.vectors), 50_000))
         found = [self._scan(queries[k:k + size], width) if scan else self._search(queries[k:k + size], width, len(self.vectors))
                  for k in range(0, len(queries), size)]

@@ -28,8 +28,9 @@ READ_RATIO, COPY_RATIO = 1.25, 1.08
 BEAM, ASKED = 64, 256
 #: Copies of vectors in one task of a search, vectors of a shard, and shards at least.
 BUNDLE, SHARD, LEAST_SHARDS = 20_000, 100_000, 4
-#: Vectors that one task looks up in a shard, vectors in a recall audit, and the recall it asks for.
-LOOKED_UP, AUDITED, RECALL = 8192, 64, 0.99
+#: Vectors that one task looks up in a shard, the width of its beam at least, vectors in a recall audit, and the share
+#: of their links that it must find.
+LOOKED_UP, WIDTH, AUDITED, RECALL = 8192, 48, 1024, 0.999
 
 
 def usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -205,15 +206,19 @@ def linked(rows: DataFrame, cosine: float = 0.95, id_col: str = "vec_id", vector
         part = part.sample(frac=1, random_state=7)
         matrix = _matrix(part["vector"])
         graph = NavigableGraph.build(matrix / np.linalg.norm(matrix, axis=1)[:, None])
-        some, width = graph.vectors[:AUDITED], 32
-        true = np.sort(some @ graph.vectors.T, axis=1)[:, ::-1][:, :10]
-        while width < len(part) and (graph.search(some, width)[1][:, :10] >= true - 1e-5).mean() < RECALL:
+        some, width = graph.vectors[:AUDITED], WIDTH
+        true = np.concatenate([(s @ graph.vectors.T >= cosine + 1e-5).sum(1) for s in np.array_split(some, 16)])
+        found = lambda: np.minimum((graph.search(some, width)[1] >= cosine).sum(1), true).sum()
+        # A look-up with more links than its beam holds widens it by itself.
+        while width < len(part) and found() < RECALL * np.minimum(true, width).sum():
             width *= 2
         data = pickle.dumps((graph.to_bytes(), width, part["kind"].to_numpy(), part["weight"].to_numpy(), matrix))
         return pd.DataFrame({"shard": [part["shard"].iloc[0]], "data": [data]})
 
     share = lambda n, salt: F.pmod(F.xxhash64("kind", F.lit(salt)), F.lit(n)).cast("int")
-    graphs = stored(kinds.withColumn("shard", share(shards, 1)).groupBy("shard").applyInPandas(
+    # These groups are few and small but take long. Adaptive execution would put them together, a given number it keeps.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    graphs = stored(kinds.withColumn("shard", share(shards, 1)).repartition(tasks, "shard").groupBy("shard").applyInPandas(
         build, "shard int, data binary"), "graphs")
 
     def look_up(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
@@ -230,7 +235,7 @@ def linked(rows: DataFrame, cosine: float = 0.95, id_col: str = "vec_id", vector
             row, at = np.nonzero((near >= cosine - 1e-4) & (ids >= 0) & ~full[:, None])
             a.append(left_[row])
             b.append(ids[row, at])
-            left_, width = left_[full], 4 * width
+            left_, width = left_[full], 16 * width  # a beam that a group nearly fills may miss its last members
         a, b, sure = np.concatenate(a), np.concatenate(b), []
         for k in range(0, len(a), 100_000):
             i, j = a[k:k + 100_000], b[k:k + 100_000]
@@ -244,8 +249,9 @@ def linked(rows: DataFrame, cosine: float = 0.95, id_col: str = "vec_id", vector
 
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     asked = kinds.select("kind", "vector", share(blocks, 2).alias("block"), every(shards).alias("shard"))
-    found = stored(graphs.withColumn("block", every(blocks)).groupBy("shard", "block").cogroup(
-        asked.groupBy("shard", "block")).applyInPandas(look_up, "a long, b long, n long"), "links")
+    dealt = lambda rows: rows.repartition(tasks, "shard", "block").groupBy("shard", "block")
+    found = stored(dealt(graphs.withColumn("block", every(blocks))).cogroup(dealt(asked)).applyInPandas(
+        look_up, "a long, b long, n long"), "links")
     links = found.groupBy(F.col("a").alias("kind")).agg(F.sum("n").alias("n"))
     roots = connected_components(found)
     least = roots.groupBy("root").agg(F.min("node").alias("least"))
