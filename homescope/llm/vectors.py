@@ -26,8 +26,10 @@ SAMPLE, LIST, MOST_LISTS, COPIES = 50_000, 100, 4096, 3
 READ_RATIO, COPY_RATIO = 1.25, 1.08
 #: Lists that a search for lists finds at first, and queries that a task answers together.
 BEAM, ASKED = 64, 256
-#: Copies of vectors in one task of a search, vectors of a shard, and shards at least.
-BUNDLE, SHARD, LEAST_SHARDS = 20_000, 100_000, 4
+#: Copies of vectors and queries in one task of a search at most, and bundles of lists at least.
+BUNDLE, QUERIES, LEAST_BUNDLES = 20_000, 20_000, 8
+#: Vectors of a shard, and shards at least.
+SHARD, LEAST_SHARDS = 100_000, 4
 #: Vectors that one task looks up in a shard, the width of its beam at least, vectors in a recall audit, and the share
 #: of their links that it must find.
 LOOKED_UP, WIDTH, AUDITED, RECALL = 8192, 48, 1024, 0.999
@@ -47,14 +49,17 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()) if len(column) else np.zeros((0, 1))
 
 
-def _centroids(sample: np.ndarray, lists: int, rng: np.random.Generator) -> np.ndarray:
-    """Means of equally large parts: the largest is halved along its two farthest means until there are enough."""
-    parts = [sample]
+def _centroids(sample: np.ndarray, lists: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Means of equally large parts: the largest is halved along its two farthest means until there are enough.
+
+    Also an order of the parts in which halves of the same part lie together.
+    """
+    parts = [(sample, "")]
     while len(parts) < lists:
-        parts.sort(key=len)
-        part = parts.pop()
+        parts.sort(key=lambda p: len(p[0]))
+        part, path = parts.pop()
         if len(part) < 2:
-            parts.append(part)
+            parts.append((part, path))
             break
         ends = part[rng.choice(len(part), 2, replace=False)]
         for _ in range(4):
@@ -62,8 +67,8 @@ def _centroids(sample: np.ndarray, lists: int, rng: np.random.Generator) -> np.n
             order = np.argsort(side)
             low, high = part[order[:len(part) // 2]], part[order[len(part) // 2:]]
             ends = np.stack([high.mean(0), low.mean(0)])
-        parts += [low, high]
-    return np.stack([p.mean(0) for p in parts])
+        parts += [(low, path + "0"), (high, path + "1")]
+    return np.stack([p.mean(0) for p, _ in parts]), np.argsort([path for _, path in parts])
 
 
 class _Lists:
@@ -71,7 +76,7 @@ class _Lists:
 
     def __init__(self, sample: np.ndarray, norm: float, lists: int):
         self.norm = norm
-        centres = _centroids(self.lifted(sample), lists, np.random.default_rng(5))
+        centres, self.order = _centroids(self.lifted(sample), lists, np.random.default_rng(5))
         centres /= np.maximum(np.linalg.norm(centres, axis=1), 1e-12)[:, None]
         self.graph = NavigableGraph.build(centres)
 
@@ -96,6 +101,53 @@ class _Lists:
         return found
 
 
+def _bundles(sizes: np.ndarray, order: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each list its first bundle and how many it fills. Small lists share one with their neighbours in ``order``."""
+    first, parts, at, full = np.zeros(len(sizes), np.int64), np.maximum(1, -(-sizes // room)), 0, 0
+    for i in order:
+        if full and full + sizes[i] > room:
+            at, full = at + 1, 0
+        first[i] = at
+        at, full = at + parts[i] - 1, full + sizes[i]
+    return first, parts
+
+
+def _placed(dealt: DataFrame, order: np.ndarray) -> tuple[DataFrame, DataFrame]:
+    """The vectors and the queries of ``dealt`` as ``bundle, block, id, vector, lists``, to be searched group by group.
+
+    A query goes to the bundles that hold its lists, with the lists there only,
+    and belongs to one block. A vector goes to every block of its bundles.
+    """
+    sizes = np.zeros(len(order), np.int64)
+    for i, size in dealt.where("NOT asks").select(F.explode("lists").alias("list")).groupBy("list").count().collect():
+        sizes[i] = size
+    starts, parts = _bundles(sizes, order, int(min(BUNDLE, max(LIST, sizes.sum() // LEAST_BUNDLES))))
+    blocks, slice_ = dealt.where("asks").count() // QUERIES + 1, ASKED
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for k in range(0, len(batch), slice_):  # a query may go to hundreds of bundles
+                rows = batch.iloc[k:k + slice_]
+                row, own = np.repeat(np.arange(len(rows)), rows["lists"].map(len)), np.concatenate(rows["lists"].to_list())
+                asks = rows["asks"].to_numpy()[row]
+                # A query reads all parts of a list, a vector lies in one of them.
+                begin = starts[own] + np.where(asks, 0, rows["spread"].to_numpy()[row] % parts[own])
+                times = np.where(asks, parts[own], 1)
+                at = np.repeat(begin - np.cumsum(times) + times, times) + np.arange(times.sum())
+                row, own = np.repeat(row, times), np.repeat(own, times)
+                by = np.lexsort((at, row))
+                row, own, at = row[by], own[by], at[by]
+                new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(at, prepend=-1) != 0))
+                yield rows.iloc[row[new]][["id", "vector"]].assign(
+                    bundle=at[new], lists=np.array([*np.split(own, new[1:]), None], object)[:-1])
+
+    spread = dealt.withColumn("spread", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 30)))
+    data, asked = (spread.where(who).mapInPandas(place, "id long, vector array<double>, bundle int, lists array<int>")
+                   for who in ("NOT asks", "asks"))
+    return (data.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
+            asked.withColumn("block", F.pmod(F.xxhash64("id", F.lit(2)), F.lit(blocks)).cast("int")))
+
+
 def nearest(rows: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
             read_ratio: float = READ_RATIO) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each row where ``is_query`` (over ``id``) the ``k`` others of largest inner product.
@@ -115,7 +167,6 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_i
     sample = rows.select("vector").sample(min(1.0, 0.9 * SAMPLE / count), seed=3).limit(SAMPLE).toPandas()["vector"]
     sample = _matrix(sample if len(sample) else rows.select("vector").limit(1).toPandas()["vector"])
     lists = _Lists(sample, float(np.sqrt(norm)), int(min(MOST_LISTS, max(1, count // LIST), len(sample))))
-    bundles = int(count * COPIES // BUNDLE + 1)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -127,7 +178,6 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_i
             for who, most, ratio in ((asks, len(lists.graph.vectors), read_ratio), (~asks, COPIES, COPY_RATIO)):
                 for i, own in zip(np.flatnonzero(who), lists.near(lifted[who], most, ratio)):
                     found[i] = own
-            # An id spreads a large list over the bundles; a query visits all bundles.
             yield batch.assign(lists=[f.tolist() for f in found])
 
     kept = rows.withColumn("_n", F.row_number().over(same)).where(F.col("_n") <= k + 1).select("id", "vector")
@@ -135,9 +185,7 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_i
         rows.where(is_query).select("id", "vector", F.lit(True)))
     dealt = stored(both.repartition(F.xxhash64("id")).mapInPandas(
         deal, "id long, vector array<double>, asks boolean, lists array<int>"), "postings")
-    home = F.pmod(F.xxhash64("id"), F.lit(bundles)).cast("int")
-    data = dealt.where("NOT asks").withColumn("bundle", home)
-    asked = dealt.where("asks").withColumn("bundle", F.explode(F.sequence(F.lit(0), F.lit(bundles - 1))))
+    data, asked = _placed(dealt, lists.order)
 
     def by_list(column: pd.Series) -> tuple[np.ndarray, np.ndarray]:
         """Places in ``column`` ordered by the lists they name, and where each list's begin; one more for the end."""
@@ -167,11 +215,12 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_i
             out.append(pd.DataFrame({"query_id": own[row[best]], "vec_id": ids[at[best]], "score": exact[best]}))
         return pd.concat(out)
 
-    found = data.groupBy("bundle").cogroup(asked.groupBy("bundle")).applyInPandas(
+    found = data.groupBy("bundle", "block").cogroup(asked.groupBy("bundle", "block")).applyInPandas(
         search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    # A vector found in several bundles has the same rank each time.
+    return (found.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score").distinct())
 
 
 def _roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

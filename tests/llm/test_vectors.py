@@ -43,3 +43,28 @@ def test_links_equal_brute_force(table):
         else:
             assert r.n_links == near[r.vec_id].sum() - 1 and r.component_id <= np.flatnonzero(near[r.vec_id])[0]
     assert vectors.linked(rows.limit(0)).count() == 0
+
+
+def test_a_search_task_gets_few_queries_and_only_lists_it_holds(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "QUERIES", 50)
+    monkeypatch.setattr(vectors, "BUNDLE", 40)
+    rng = np.random.default_rng(6)
+    rows = [(i, [float(i)], i >= 300, sorted(rng.choice(9, 4 if i >= 300 else 2, replace=False).tolist()) + [9] * (i < 200 or i >= 300))
+            for i in range(600)]  # list 9 is larger than a task
+    data, asked = vectors._placed(spark.createDataFrame(rows, "id long, vector array<double>, asks boolean, lists array<int>"),
+                                  np.arange(10))
+    asked, data = asked.collect(), data.collect()
+    held, groups = {}, {}
+    for r in data:
+        for one in r.lists:
+            held.setdefault((r.bundle, r.block, one), set()).add(r.id)
+    for r in asked:
+        groups.setdefault((r.bundle, r.block), []).append(r.id)
+    assert max(map(len, groups.values())) < 100 and max(len(own) for own in held.values()) < 80
+    read = {}
+    for r in asked:
+        for one in r.lists:
+            read.setdefault((r.id, one), []).extend(held[r.bundle, r.block, one])
+    for i, _, _, lists in rows[300:]:
+        for one in lists:
+            assert sorted(read[i, one]) == [k for k, _, _, own in rows[:300] if one in own]
