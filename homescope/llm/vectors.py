@@ -89,14 +89,15 @@ class _Lists:
 
         The beam widens for the vectors for which even the last list found is that near.
         """
-        found, left, width = np.empty(len(unit), object), np.arange(len(unit)), min(most, BEAM)
+        # Even for a few lists the beam is wide, as a narrow one may miss the nearest.
+        found, left, width = np.empty(len(unit), object), np.arange(len(unit)), min(len(self.graph.vectors), BEAM)
         while len(left):
             ids, near = self.graph.search(unit[left], width)
             distance = np.sqrt(np.maximum(0, 2 - 2 * near))
             within = distance <= ratio * distance[:, :1] + 1e-9
-            more = within[:, -1] & (width < min(most, len(self.graph.vectors)))
+            more = within[:, -1] & (width < most)
             for i, own, sure in zip(left[~more], ids[~more], within[~more]):
-                found[i] = own[sure]
+                found[i] = own[sure][:most]
             left, width = left[more], min(most, 4 * width)
         return found
 

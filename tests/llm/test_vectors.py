@@ -68,3 +68,15 @@ def test_a_search_task_gets_few_queries_and_only_lists_it_holds(spark, monkeypat
     for i, _, _, lists in rows[300:]:
         for one in lists:
             assert sorted(read[i, one]) == [k for k, _, _, own in rows[:300] if one in own]
+
+
+def test_vectors_are_filed_in_their_nearest_lists():
+    rng = np.random.default_rng(9)
+    some = rng.normal(size=(6000, 32))
+    some /= np.linalg.norm(some, axis=1)[:, None]
+    lists = vectors._Lists(some, 1.0, 1200)
+    asked = lists.lifted(some[:1000])
+    best = (asked @ lists.graph.vectors.T).argmax(1)
+    found = lists.near(asked, vectors.COPIES, vectors.COPY_RATIO)
+    assert max(map(len, found)) <= vectors.COPIES
+    assert np.mean([own[0] == one for own, one in zip(found, best)]) > 0.995
