@@ -79,6 +79,15 @@ def _card(value: Column, key: str) -> Column:
             F.substring(value, F.lit(1), i + 1), "[^0-9]", "")), F.lit(1))).otherwise(c)), ""))
 
 
+def _card_within(value: Column, key: str) -> Column:
+    """``value`` with the card number in it replaced: all of it, or all but its last or its first group of digits."""
+    digits = lambda part: F.regexp_replace(part, "[^0-9]", "")
+    parts = F.array(value, F.regexp_extract(value, r"^(.*)[ -]\d+$", 1), F.regexp_extract(value, r"^\d+[ -](.*)$", 1))
+    valid = F.filter(parts, lambda part: F.length(digits(part)).between(13, 19) & F.call_function("luhn_check", digits(part)))
+    return once(F.get(valid, F.lit(0)), lambda card: F.when(
+        card.isNotNull(), F.replace(value, card, _card(card, key))).otherwise(value))
+
+
 def _address(value: Column, key: str) -> Column:
     part = F.split(value, r"\.").cast("array<long>")
     number = ((part[0] * 256 + part[1]) * 256 + part[2]) * 256 + part[3]
@@ -121,6 +130,8 @@ def _inner(pattern: str, name: str) -> Callable[[Column, str], Column]:
     return lambda value, key: F.concat(part(value, 1), permute_text(part(value, 2), key, name), part(value, 3))
 
 
+#: Usual ways to write a card number. Where one begins, no number before it may run on into it.
+_CARD = r"(?:\d{13,19}|(?:\d{4}[ -]){3}\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)"
 #: Replaced one after the other. A match starts at the edge of a word only; a look at its first letter is quicker
 #: than a look behind and so comes before it.
 FORMATS = (
@@ -130,11 +141,12 @@ FORMATS = (
            _inner(r"^(AKIA|[^=:]*[=:]\s?[\"']?)(.*)()$", "secret")),
     Format("address", r"(?=\d)(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)", _address),
     Format("date", r"(?=\d)(?<![\w./-])(?:(?:19|20)\d\d(?:-\d\d-|/\d\d/|\.\d\d\.)\d\d"
-                   r"|\d\d(?:-\d\d-|/\d\d/|\.\d\d\.)(?:19|20)\d\d)(?![\w/-]|\.\d)", _date),
-    Format("card", r"(?=\d)(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)", lambda value, key: F.when(
-        F.call_function("luhn_check", F.regexp_replace(value, "[^0-9]", "")), _card(value, key)).otherwise(value)),
-    Format("phone", r"(?=[+(\d])(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-]|\.\d)",
-           _inner(r"^((?:\+\d{1,3}[ .-]?)?)(.*)()$", "phone")),
+                   r"|\d\d(?:-\d\d-|/\d\d/|\.\d\d\.)(?:19|20)\d\d)(?:(?=T\d\d)|(?![\w/-]|\.\d))", _date),
+    # After four groups of four there may be a short last group of the card, or another number.
+    Format("card", r"(?=\d)(?<![\w.+-])(?:\d{13,19}|(?:\d{4}[ -]){3}\d{4}(?:[ -]\d{1,3}|[ -]\d{4}(?![ -]?\d))?"
+                   r"|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{6}[ -]\d{13}|\d(?:\d|[ -](?!" + _CARD + r")\d){12,18})(?![\w-]|\.\d)", _card_within),
+    Format("phone", r"(?=[+(\d])(?<![\w.])(?:\+[1-9]\d{7,14}|(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?![\w-]|\.\d)",
+           _inner(r"^((?:\+(?:\d{1,3}(?:[ .-]|(?=\())|[17]|\d\d))?)(.*)()$", "phone")),
 )
 
 

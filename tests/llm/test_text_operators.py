@@ -138,6 +138,21 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert new[3] == rows[3] and new[7:] == rows[7:]
 
 
+def test_values_next_to_other_numbers_are_replaced(spark):
+    # Made-up personal data: text before the value, the value, text after it.
+    rows = [("card ", "4111111111111111", " 12/27"), ("", "4111111111111111", " 123"), ("order 12 ", "4111111111111111", ""),
+            ("", "4111 1111 1111 1111", " 123"), ("", "4111-1111-1111-1111", " 1227"), ("order 1234 ", "4111 1111 1111 1111", ""),
+            ("12 ", "3782 822463 10005", " 1234"), ("", "4111 1111 1111 1111", " x"), ("", "41111111 11111111", ""),
+            ("", "4111111111111111", "-123"), ("call ", "+18565555105", ""), ("born ", "1987-03-12", "T00:00:00")]
+    table = spark.createDataFrame([(i, "".join(r)) for i, r in enumerate(rows)], "doc_id long, text string")
+    for (before, value, after), new in zip(rows, pii.pseudonymise(table, "key").orderBy("doc_id").collect()):
+        own = new.text[len(before):len(new.text) - len(after)]
+        assert new.text == before + own + after and own != value and len(own) == len(value)
+    two = "4111 1111 1111 1111 5500 0000 0000 0004"
+    new = pii.pseudonymise(spark.createDataFrame([(1, two)], "doc_id long, text string"), "key").head().text
+    assert new[:19] != two[:19] and new[20:] != two[20:]
+
+
 def test_number_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
 
