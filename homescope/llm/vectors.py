@@ -32,7 +32,7 @@ BUNDLE, QUERIES, LEAST_BUNDLES = 20_000, 20_000, 8
 SHARD, LEAST_SHARDS = 100_000, 4
 #: Vectors that one task looks up in a shard, the width of its beam at least, vectors in a recall audit, and the share
 #: of their links that it must find.
-LOOKED_UP, WIDTH, AUDITED, RECALL = 8192, 48, 1024, 0.999
+LOOKED_UP, WIDTH, AUDITED, RECALL = 8192, 48, 4096, 0.999
 
 
 def usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -238,6 +238,26 @@ def _roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         root = new
 
 
+def _audited_width(graph: NavigableGraph, cosine: float) -> int:
+    """The width of beam that finds enough links of vectors with few links as well as of those with many.
+
+    The last nodes are audited, as the first ones are also in the upper levels and so easier to reach.
+    """
+    own, width = np.arange(len(graph.vectors))[-AUDITED:], WIDTH
+    true = np.concatenate([(graph.vectors[k] @ graph.vectors.T >= cosine + 1e-5).sum(1) for k in np.array_split(own, 64)]) - 1
+    own, true = own[true > 0], true[true > 0]
+    alike = np.log2(true).astype(int)
+    while len(own) and width < len(graph.vectors):
+        ids, near = graph.search(graph.vectors[own], width)
+        # A look-up with more links than its beam holds widens it by itself.
+        wanted = np.minimum(true, width - 1)
+        found = np.minimum(((near >= cosine) & (ids != own[:, None])).sum(1), wanted)
+        if (np.bincount(alike, found) >= RECALL * np.bincount(alike, wanted)).all():
+            break
+        width *= 2
+    return width
+
+
 def linked(rows: DataFrame, cosine: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row: links join vectors of at least this ``cosine``.
 
@@ -256,12 +276,7 @@ def linked(rows: DataFrame, cosine: float = 0.95, id_col: str = "vec_id", vector
         part = part.sample(frac=1, random_state=7)
         matrix = _matrix(part["vector"])
         graph = NavigableGraph.build(matrix / np.linalg.norm(matrix, axis=1)[:, None])
-        some, width = graph.vectors[:AUDITED], WIDTH
-        true = np.concatenate([(s @ graph.vectors.T >= cosine + 1e-5).sum(1) for s in np.array_split(some, 16)])
-        found = lambda: np.minimum((graph.search(some, width)[1] >= cosine).sum(1), true).sum()
-        # A look-up with more links than its beam holds widens it by itself.
-        while width < len(part) and found() < RECALL * np.minimum(true, width).sum():
-            width *= 2
+        width = _audited_width(graph, cosine)
         data = pickle.dumps((graph.to_bytes(), width, part["kind"].to_numpy(), part["weight"].to_numpy(), matrix))
         return pd.DataFrame({"shard": [part["shard"].iloc[0]], "data": [data]})
 

@@ -80,3 +80,36 @@ def test_vectors_are_filed_in_their_nearest_lists():
     found = lists.near(asked, vectors.COPIES, vectors.COPY_RATIO)
     assert max(map(len, found)) <= vectors.COPIES
     assert np.mean([own[0] == one for own, one in zip(found, best)]) > 0.995
+
+
+def _groups(rng):
+    """Unit vectors: a third is one large group of near copies, a tenth are pairs in a dense region, in random order."""
+    some = rng.normal(size=(6000, 24))
+    some[:2000] = some[0] + rng.normal(scale=0.12, size=(2000, 24))
+    some[2000:2300] = some[2300:2600] + rng.normal(scale=0.1, size=(300, 24))
+    some = rng.permutation(some)
+    return some / np.linalg.norm(some, axis=1)[:, None]
+
+
+def test_audit_notices_lost_links_of_small_groups(monkeypatch):
+    some = _groups(np.random.default_rng(3))
+    graph = vectors.NavigableGraph.build(some)
+    near = some @ some.T >= 0.95
+    few = np.flatnonzero((near.sum(1) > 1) & (near.sum(1) < 4))[-40:]
+    search = graph.search
+
+    def lossy(queries, width):  # a narrow beam finds the large group and only itself in some pairs
+        ids, score = search(queries, width)
+        own = ids[:, 0]
+        score[np.isin(own, few) & (width < 100), 1:] = -1
+        return ids, score
+    monkeypatch.setattr(graph, "search", lossy)
+    assert vectors._audited_width(graph, 0.95) >= 96
+
+
+def test_links_found_by_searching_graphs_equal_brute_force(spark):
+    some = _groups(np.random.default_rng(3))
+    near = (some @ some.T >= 0.95).sum(1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(some)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in vectors.linked(table).collect()}
+    assert [found[i] for i in range(len(some))] == near.tolist()
