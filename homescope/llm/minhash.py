@@ -29,7 +29,7 @@ from homescope.llm.components import connected_components
 from homescope.llm.storage import stored
 
 #: Permutations, and signature values to a band.
-PERMUTATIONS, BAND = 40, 5
+PERMUTATIONS, BAND = 60, 5
 #: Shingle hashes that are compared in one go: 2 MB of them. Larger buckets are cut into blocks of this size.
 BLOCK_HASHES = 1 << 18
 #: Links that a task gathers before it hands them on.

@@ -91,6 +91,14 @@ def test_near_duplicates_equal_brute_force(docs):
     assert minhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_pairs_just_similar_enough_share_a_band():
+    rng, missed = np.random.default_rng(11), 0
+    for _ in range(4000):
+        both = rng.integers(0, 2**63, 100, np.uint64)  # 80 of 100 values are shared
+        missed += not (minhash.signature_bands(both[:90]) == minhash.signature_bands(both[10:])).any()
+    assert missed <= 2
+
+
 def test_groups_of_edited_copies_do_not_depend_on_the_blocks_of_a_task(spark):
     rng = np.random.default_rng(8)
     base, texts = [f"w{k}" for k in range(120)], []
