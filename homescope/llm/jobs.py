@@ -7,8 +7,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homescope.llm import html, minhash, packing, pieces, pii, quality, urls, vectors
-from homescope.llm.storage import read_table, tokenizer_file
+from homescope.llm import alignment, anomalies, html, minhash, packing, pieces, pii, quality, ranking, urls, vectors
+from homescope.llm.storage import read_table, stored, tokenizer_file
 
 #: Hosts and path beginnings that are allowed or blocked.
 URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -73,3 +73,24 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, without its menus, adverts and other surroundings."""
     pages = read_table(spark, data_dir, "pages")
     return html.extract_main_text(pages, html.fit_extractor(pages))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match the text of each benchmark item best."""
+    return ranking.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document and whether the quality rules keep it."""
+    judged = anomalies.judge_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return judged.select("doc_id", *anomalies.COUNTS, "base_failed", "kept")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer match in every document."""
+    aligned = alignment.align_documents(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                        tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned")
+    return alignment.weigh_links(aligned).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                                                 "groups_sha256")
