@@ -13,20 +13,22 @@ from __future__ import annotations
 import functools
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from homescope.llm.storage import stored
 
-#: Words kept with their ids by each Python worker, and characters of text handled at a time (one document at least).
-WORD_CACHE, CHARS = 400_000, 2_000_000
+#: Words kept with their ids by each Python worker, and bytes of text handled at a time (one document at least).
+WORD_CACHE, BYTES = 300_000, 1_000_000
 #: Tokens after which a document starts another lane, and how far on a meeting point is looked for.
-LANE, REACH = 512, 16
+LANE, REACH = 256, 16
 #: At most this many id pairs, the most frequent ones, are looked up by every task itself; 17 bytes each.
 FREQUENT = 1_000_000
 #: A space between two other characters: no token of either tokenizer spans the place before it.
@@ -71,7 +73,7 @@ class TokenPair:
                     self.b.encode(words, num_threads=1))
         for word, a, b in found:
             ids = a.ids
-            self.ids_a[word], self.ids_b[word] = np.array(ids, np.int32).tobytes(), np.array(b, np.int32).tobytes()
+            self.ids_a[word], self.ids_b[word] = array("i", ids).tobytes(), array("i", b).tobytes()
             whole = b" " + word.encode()
             if b"".join([self.bytes_a[i] for i in ids]) != whole or b"".join([self.bytes_b[i] for i in b]) != whole:
                 self.changed.add(word)
@@ -190,12 +192,12 @@ def align_documents(docs: DataFrame, path_a: str, path_b: str, id_col: str = "do
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            sizes = np.cumsum([len(t or "") for t in texts]) // CHARS
-            cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
+            sizes = np.cumsum(np.asarray(pc.binary_length(batch.column(1)).fill_null(0), np.int64)) // BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), batch.num_rows]
             for first, last in zip(cuts, cuts[1:]):
                 if last > first:
-                    yield align(batch.column(0).slice(first, last - first), texts[first:last])
+                    part = batch.slice(first, last - first)
+                    yield align(part.column(0), part.column(1).to_pylist())
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(run, schema)
 
