@@ -108,11 +108,15 @@ def area_density(df: DataFrame, subzones: DataFrame) -> DataFrame:
     return df.join(density, "planning_area", "left")
 
 
+def malls_by_area(facilities: DataFrame) -> DataFrame:
+    """Number of malls of each planning area that has one."""
+    return (facilities.where(F.col("kind") == "mall")
+            .groupBy("planning_area").agg(F.count(F.lit(1)).cast("double").alias("num_shopping_malls")))
+
+
 def mall_count(df: DataFrame, facilities: DataFrame, fallback: bool = True) -> DataFrame:
     """Malls in each row's planning area; areas without a mall get the mean."""
-    counts = (facilities.where(F.col("kind") == "mall")
-              .groupBy("planning_area").agg(F.count(F.lit(1)).cast("double").alias("num_shopping_malls")))
-    return encode_with_fallback(df, counts, "planning_area", "num_shopping_malls", fallback)
+    return encode_with_fallback(df, malls_by_area(facilities), "planning_area", "num_shopping_malls", fallback)
 
 
 def lease_features(df: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
@@ -149,7 +153,7 @@ def basket(df: DataFrame) -> Column:
 
     Needs ``size_sqft``, ``num_beds``, ``num_baths`` and ``num_shopping_malls``.
     """
-    spr = F.col("size_sqft") / (F.col("num_beds") + F.col("num_baths"))
+    spr = size_per_room(F.col("size_sqft"), F.col("num_beds"), F.col("num_baths"))
     spr_token = F.when((spr > 0) & (spr <= MAX_SIZE_PER_ROOM) & ~F.isnan(spr),
                        F.concat(F.lit(SIZE_PER_ROOM_TOKEN),
                                 F.ceil(spr / SIZE_PER_ROOM_BIN).cast("long").cast("string")))
@@ -169,17 +173,17 @@ def parse_quoted_km(col: Column) -> Column:
     return F.when(body.rlike(number), body.try_cast("double"))
 
 
-def nearest_quoted_distance(df: DataFrame, quotes: DataFrame, fallback: bool = True) -> DataFrame:
-    """Smallest parsed quote at each row's exact (lat, lng), mean fallback.
+def quoted_distances(quotes: DataFrame) -> DataFrame:
+    """Smallest readable quote of each coordinate, one row per coordinate."""
+    return (quotes.select(F.col("lat_x").alias("lat"), F.col("lng_x").alias("lng"),
+                          parse_quoted_km(F.col("distance")).alias("d"))
+            .where(F.col("d").isNotNull())
+            .groupBy("lat", "lng").agg(F.min("d").alias("distance")))
 
-    Quotes are parsed, then reduced to one minimum per coordinate before the
-    join, so the join side is one row per coordinate.
-    """
-    per_point = (quotes.select(F.col("lat_x").alias("lat"), F.col("lng_x").alias("lng"),
-                               parse_quoted_km(F.col("distance")).alias("d"))
-                 .where(F.col("d").isNotNull())
-                 .groupBy("lat", "lng").agg(F.min("d").alias("distance")))
-    joined = df.join(per_point, ["lat", "lng"], "left")
+
+def nearest_quoted_distance(df: DataFrame, quotes: DataFrame, fallback: bool = True) -> DataFrame:
+    """Smallest parsed quote at each row's exact (lat, lng), mean fallback."""
+    joined = df.join(quoted_distances(quotes), ["lat", "lng"], "left")
     return fill_with_means(joined, ["distance"]) if fallback else joined
 
 
