@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from homescope.functions import geo
-from homescope.operators import clustering, density
+from homescope.operators import cluster_curve, clustering, density
 from homescope.operators.features import size_per_room
+from homescope.session import work_path
 from homescope.sources.tables import read_current_listings, read_table
 
 LOCATION_COLS = ["lat", "lng"]
@@ -106,6 +107,20 @@ def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return density.silhouette(df, ("lat", "lng"), "cluster", SILHOUETTE_CELL_DEG)
 
 
+def silhouette_curve(spark: SparkSession, data_dir: str, most: int = 29) -> DataFrame:
+    """Centres and silhouette of location clusters for 2 to ``most`` clusters, the best number marked."""
+    located = _in_window(read_current_listings(spark, data_dir, LOCATION_COLS))
+    path = work_path(spark, "places")
+    located.groupBy(F.col("lat").alias("x"), F.col("lng").alias("y")).agg(F.count(F.lit(1)).alias("n")) \
+        .write.mode("overwrite").parquet(path)
+    points = spark.read.parquet(path)
+    centres = cluster_curve.kmeans_curve(points, list(range(2, most + 1)))
+    scores = cluster_curve.silhouette_curve(points, centres, SILHOUETTE_CELL_DEG)
+    best = max(scores, key=lambda k: (scores[k], -k), default=None)
+    rows = [(k, scores[k], [tuple(map(float, c)) for c in centres[k]], int(k == best)) for k in sorted(scores)]
+    return spark.createDataFrame(rows, "k int, silhouette double, centroids array<struct<lat:double,lng:double>>, best int")
+
+
 def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = read_current_listings(spark, data_dir, LOCATION_COLS)
     cur = cur.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())

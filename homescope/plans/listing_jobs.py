@@ -7,11 +7,14 @@ under the session's checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homescope.functions import bands, text
 from homescope.operators import cleaning, features
+from homescope.operators.imputation import ListingImputer
 from homescope.operators.snapshot import SnapshotTable
 from homescope.session import work_path
 from homescope.sources.lookup_store import LookupStore
@@ -44,6 +47,19 @@ def listing_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("listing_id", *IMPUTE_COLUMNS)
 
 
+def unpriced_listing_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps of listings without a price filled from stored statistics of the priced ones.
+
+    The unit count alone takes the mean of the listings being filled.
+    """
+    cur = cleaning.clean_listing_text(_current(spark, data_dir, IMPUTE_COLUMNS + ["subzone", "price"]))
+    folder = work_path(spark, "imputer")
+    ListingImputer.fit(cur.where(F.col("price") > 0)).save(folder)
+    unpriced = cur.where(F.col("price").isNull())
+    imputer = replace(ListingImputer.load(spark, folder), overall=unpriced.agg(F.avg("total_num_units").alias("usual_units")))
+    return imputer.fill(unpriced).select("listing_id", *IMPUTE_COLUMNS)
+
+
 def address_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manual address corrections applied to the current listings."""
     cur = _current(spark, data_dir, ["address", "lat", "lng", "subzone", "planning_area"])
