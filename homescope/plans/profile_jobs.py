@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from homescope.functions import bands, text
 from homescope.operators import profiling
+from homescope.operators.neighbour_information import neighbour_information
 from homescope.sources.tables import read_current_listings, read_table
 
 NUMERIC_ATTRIBUTES = ["built_year", "num_beds", "num_baths", "size_sqft", "total_num_units", "price"]
@@ -41,3 +42,11 @@ def mutual_information_binned(spark: SparkSession, data_dir: str) -> DataFrame:
               .withColumn("tenure", text.clean_tenure(F.col("tenure")))
               .withColumn("price_cat", bands.price_cat(F.col("price"))))
     return profiling.mutual_information_binned(cur, MI_FEATURES, "price_cat").select("feature", "mi", "rank")
+
+
+def mutual_information_knn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing attributes ranked by their nearest-neighbour mutual information with the price itself."""
+    cur = read_current_listings(spark, data_dir, MI_FEATURES + ["price"]).where(F.col("price") > 0)
+    cur = cur.withColumns({"property_type": text.clean_property_type(F.col("property_type")),
+                           "tenure": text.clean_tenure(F.col("tenure"))})
+    return neighbour_information(cur, MI_FEATURES, "price", "listing_id")
