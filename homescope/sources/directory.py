@@ -1,20 +1,44 @@
 """Stored directory pages and stored geocoder replies.
 
-Provider names are pulled from ``span`` elements of a given class in stored
-HTML with Spark's regular-expression functions; geocoder replies are JSON
-text parsed with ``from_json`` against a declared schema.
+Provider names are the texts of ``span`` elements of a given class, whose
+opening and closing tags are matched by depth; geocoder replies are JSON text
+parsed with ``from_json`` against a declared schema.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from homescope.functions import text
 
-# A whole span element, lazily matched, across lines and in any case.
-_SPAN = r"(?is)<span\b[^>]*>.*?</span>"
+_SPAN = re.compile(r"<(/?)span\b([^>]*)>", re.IGNORECASE)
+_CLASS = re.compile(r"""(?<![\w-])class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+
+
+def span_texts(html: str, css_class: str) -> list[str]:
+    """Inner markup of every span whose class list holds ``css_class``, in the order in which they open.
+
+    Spans may lie within each other. One that is never closed reaches to the end.
+    """
+    found, open_ = [], []
+    for tag in _SPAN.finditer(html):
+        if not tag[1]:
+            named = _CLASS.search(tag[2])
+            mine = named is not None and css_class in (named[1] or named[2] or named[3] or "").split()
+            open_.append((len(found) if mine else None, tag.end()))
+            if mine:
+                found.append(html[tag.end():])
+        elif open_:
+            place, start = open_.pop()
+            if place is not None:
+                found[place] = html[start:tag.start()]
+    return found
 
 
 def extract_span_names(pages: DataFrame, css_class: str = "app_ment") -> DataFrame:
@@ -24,15 +48,17 @@ def extract_span_names(pages: DataFrame, css_class: str = "app_ment") -> DataFra
     span's inner text with tags removed, cut before the first line break and
     trimmed; it may be empty.
     """
-    has_class = rf"(?is)^<span\b[^>]*\bclass\s*=\s*[\"']([^\"']*\s)?{css_class}(\s[^\"']*)?[\"']"
-    spans = F.filter(F.regexp_extract_all(F.col("html"), F.lit(_SPAN), 0),
-                     lambda s: s.rlike(has_class))
-    inner = F.regexp_extract(F.col("span"), r"(?is)^<span\b[^>]*>(.*)</span>$", 1)
-    no_tags = F.regexp_replace(inner, r"<[^>]*>", "")
-    first_line = F.regexp_extract(no_tags, r"^([^\r\n]*)", 1)
-    return (pages.where(F.col("html").isNotNull())
-                 .select("page_id", F.posexplode(spans).alias("pos", "span"))
-                 .select("page_id", F.col("pos").cast("int").alias("pos"), text.strip(first_line).alias("name")))
+    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(page, pos, inner) for page, html in zip(*[c.to_pylist() for c in batch.columns])
+                    for pos, inner in enumerate(span_texts(html, css_class))]
+            yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], t) for c, t in enumerate(
+                (pa.int64(), pa.int32(), pa.string()))], ["page_id", "pos", "inner"])
+
+    found = pages.where(F.col("html").isNotNull()).select("page_id", "html").mapInArrow(
+        spans, "page_id long, pos int, inner string")
+    first_line = F.regexp_extract(F.regexp_replace("inner", r"<[^>]*>", ""), r"^([^\r\n]*)", 1)
+    return found.select("page_id", "pos", text.strip(first_line).alias("name"))
 
 
 GEOCODE_REPLY = T.StructType([

@@ -2,9 +2,10 @@
 
 * ``ingest_page_views``: append events to a table, dropping repeated
   deliveries of an ``event_id``. Each micro-batch keeps the earliest delivery
-  per id and anti-joins the ids already in the table; the batch is written to
+  per id, unless the table has one that is no later; the batch is written to
   a folder named by its batch id, so a replayed batch overwrites itself and a
-  restart from the checkpoint neither loses nor repeats events.
+  restart from the checkpoint neither loses nor repeats events. Where an
+  earlier delivery arrives after a later one, readers take the earlier.
 * ``hourly_views``: views per listing and event-time hour, read as a stream
   from the ingested events table (so every event appears once, as its
   earliest delivery). Events arriving more than ``lateness`` after their hour
@@ -21,6 +22,7 @@ from homescope.functions import text
 from homescope.sources.tables import PAGE_VIEWS, read_if_present
 
 EVENT_COLUMNS = [f.name for f in PAGE_VIEWS.fields]
+_DELIVERY_ORDER = ["ingested_at", *[c for c in EVENT_COLUMNS if c not in ("event_id", "ingested_at")]]
 
 
 def read_event_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
@@ -37,8 +39,7 @@ def read_event_stream(spark: SparkSession, path: str, max_files: int = 1) -> Dat
 
 def earliest_delivery(batch: DataFrame) -> DataFrame:
     """One row per event_id: the earliest ``ingested_at`` (ties: smallest other columns)."""
-    others = [c for c in EVENT_COLUMNS if c not in ("event_id", "ingested_at")]
-    first = F.min(F.struct("ingested_at", *others))
+    first = F.min(F.struct(*_DELIVERY_ORDER))
     return batch.groupBy("event_id").agg(first.alias("r")).select(
         "event_id", *[F.col("r")[c].alias(c) for c in EVENT_COLUMNS if c != "event_id"])
 
@@ -55,7 +56,8 @@ def ingest_page_views(spark: SparkSession, source: str, table: str, checkpoint:
         if existing is not None:
             # Ids committed by earlier batches only; a replay of this batch is overwritten.
             prior = existing.where(~F.input_file_name().contains(f"/batch={batch_id}/"))
-            fresh = fresh.join(prior.select("event_id"), "event_id", "left_anti")
+            order = lambda df: F.struct(*[df[c] for c in _DELIVERY_ORDER])
+            fresh = fresh.join(prior, (fresh["event_id"] == prior["event_id"]) & (order(prior) <= order(fresh)), "left_anti")
         fresh.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     query = (read_event_stream(spark, source).writeStream.foreachBatch(write_batch)
@@ -90,7 +92,8 @@ def hourly_views(spark: SparkSession, source: str, sink: str, checkpoint: str,
     # wall-clock hour is unchanged by the cast and cast back.
     events = read_event_stream(spark, source).withColumn("event_time", F.col("ts").cast("timestamp"))
     events = events.withWatermark("event_time", delay)
-    views = countable_views(events, lateness_hours)
+    # A view whose earlier delivery came after a later one lies in the table twice.
+    views = countable_views(events, lateness_hours).dropDuplicates(["event_id", "event_time"])
     counts = (views.groupBy(F.window("event_time", "1 hour").alias("w"), "listing_id")
               .agg(F.count(F.lit(1)).alias("views"))
               .select("listing_id", F.col("w.start").cast("timestamp_ntz").alias("hour_start"), "views"))

@@ -10,6 +10,7 @@ from homescope.operators.density import dbscan
 from homescope.operators.snapshot import SnapshotTable
 from homescope.plans import model_jobs, recommend_jobs
 from homescope.session import work_path
+from homescope.sources.directory import extract_span_names
 from homescope.sources.lookup_store import LookupStore
 from homescope.sources.tables import read_if_present
 
@@ -74,3 +75,13 @@ def test_price_models_learn_from_every_priced_listing(spark, sf001, monkeypatch,
     back = data.to_price(data.train_vec.withColumnRenamed("label", "prediction"))
     assert back.where("abs(price_pred - price) > 1e-6 * price").isEmpty()
     data.release()
+
+
+def test_names_of_nested_spans_are_whole(spark):
+    # Made-up markup: a span within a name, a name within a name, other classes, and one span left open.
+    html = ('<span class="big app_ment">Mount <span>Elm</span> Hospital\nextra</span><SPAN class=\'app_ment\'>Outer '
+            '<span class="app_ment">Inner</span> end</SPAN><span class="app_mental">No</span><span data-class="app_ment">No</span>'
+            '<span class=app_ment>Last <b>one</b>')
+    pages = spark.createDataFrame([(1, html), (2, None), (3, "")], "page_id long, html string")
+    assert [tuple(r) for r in extract_span_names(pages).orderBy("pos").collect()] == [
+        (1, 0, "Mount Elm Hospital"), (1, 1, "Outer Inner end"), (1, 2, "Inner"), (1, 3, "Last one")]
