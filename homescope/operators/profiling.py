@@ -11,9 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from homescope.operators.order_statistics import exact_quantiles
+from homescope.session import work_path
+
 _FLOAT_TYPES = (T.DoubleType, T.FloatType)
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the work folder, as several passes read it."""
+    path = work_path(df.sparkSession, "profiled")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_profile(df: DataFrame) -> DataFrame:
     """``(column_name, data_type, non_null, rows)`` for every column (NaN counts as present)."""
     fields = df.schema.fields
@@ -44,21 +54,20 @@ def missing_values(df: DataFrame, decimals: int = 1) -> DataFrame:
 def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per column.
 
-    Quartiles use exact ``percentile`` (linear interpolation at p*(n-1)); its
-    state is a count per distinct value, so memory follows the number of
-    distinct values, not rows.
+    Quartiles are exact, with linear interpolation at p*(n-1).
     """
+    df = _stored(df.select(columns))
+    quartiles = exact_quantiles(long_values(df, columns), [0.25, 0.5, 0.75])
     aggs = []
     for i, c in enumerate(columns):
         col = F.col(c)
         aggs += [F.count(col).alias(f"n{i}"), F.avg(col).alias(f"a{i}"), F.stddev_samp(col).alias(f"s{i}"),
-                 F.min(col).alias(f"lo{i}"), F.percentile(col, [0.25, 0.5, 0.75]).alias(f"q{i}"),
-                 F.max(col).alias(f"hi{i}")]
+                 F.min(col).alias(f"lo{i}"), F.max(col).alias(f"hi{i}")]
     agg = df.agg(*aggs)
     parts = []
     for i, c in enumerate(columns):
         parts += [F.lit(c), F.col(f"n{i}"), F.col(f"a{i}"), F.col(f"s{i}"), F.col(f"lo{i}").cast("double"),
-                  F.col(f"q{i}")[0], F.col(f"q{i}")[1], F.col(f"q{i}")[2], F.col(f"hi{i}").cast("double")]
+                  *[F.lit(q).cast("double") for q in quartiles.get(c, [None] * 3)], F.col(f"hi{i}").cast("double")]
     return agg.select(F.stack(F.lit(len(columns)), *parts).alias(
         "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"))
 
@@ -72,14 +81,13 @@ def long_values(df: DataFrame, columns: list[str]) -> DataFrame:
 def box_stats(df: DataFrame, columns: list[str], whisker: float = 1.5) -> DataFrame:
     """Quartiles, whiskers and outlier counts per column.
 
-    Two passes: exact quartiles per column, then one conditional aggregate of
+    Exact quartiles per column, then one conditional aggregate of
     the values against their column's fences (a join to a one-row-per-column
     table, which is broadcast).
     """
-    vals = long_values(df, columns)
-    quart = (vals.groupBy("column_name")
-             .agg(F.percentile("value", [0.25, 0.75]).alias("q"))
-             .select("column_name", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
+    vals = long_values(_stored(df.select(columns)), columns)
+    quartiles = [(c, *q) for c, q in exact_quantiles(vals, [0.25, 0.75]).items()]
+    quart = (df.sparkSession.createDataFrame(quartiles, "column_name string, q1 double, q3 double")
              .withColumn("iqr", F.col("q3") - F.col("q1"))
              .withColumn("lo", F.col("q1") - whisker * F.col("iqr"))
              .withColumn("hi", F.col("q3") + whisker * F.col("iqr")))

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from homescope.functions import geo
 from homescope.operators import cluster_curve, clustering, density
 from homescope.operators.features import size_per_room
+from homescope.operators.order_statistics import exact_quantiles
 from homescope.session import work_path
 from homescope.sources.tables import read_current_listings, read_table
 
@@ -89,7 +90,8 @@ def hierarchical_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed:
     candidates = []
     bis = clustering.bisecting(pts, cols, k, seed)
     candidates.append(clustering.lloyd(pts, cols, bis))
-    qs = df.agg(F.percentile("price", [0.25, 0.5, 0.75])).first()[0]
+    prices = df.select(F.lit("price").alias("column_name"), F.col("price").alias("value"))
+    qs = exact_quantiles(prices, [0.25, 0.5, 0.75])["price"]
     band = (F.when(F.col("price") <= qs[0], 0).when(F.col("price") <= qs[1], 1)
             .when(F.col("price") <= qs[2], 2).otherwise(3))
     means = {int(r["b"]): [float(r["size_sqft"]), float(r["price"])]
