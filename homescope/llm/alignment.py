@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from homescope.llm.storage import stored
 
 #: Words kept with their ids by each Python worker, and bytes of text handled at a time (one document at least).
-WORD_CACHE, BYTES = 300_000, 1_000_000
+WORD_CACHE, BYTES = 450_000, 1_000_000
 #: Tokens after which a document starts another lane, and how far on a meeting point is looked for.
 LANE, REACH = 256, 16
 #: At most this many id pairs, the most frequent ones, are looked up by every task itself; 17 bytes each.
@@ -69,7 +69,7 @@ class TokenPair:
         self.changed: set[str] = set()
 
     def _learn(self, words: list[str]) -> None:
-        found = zip(words, self.a.encode_batch([" " + w for w in words], add_special_tokens=False),
+        found = zip(words, self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False),
                     self.b.encode(words, num_threads=1))
         for word, a, b in found:
             ids = a.ids
