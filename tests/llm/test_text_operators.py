@@ -203,3 +203,44 @@ def test_conversations_survive_shared_beginnings_and_control_strings(spark):
         loss = "".join(t for r, t in talks[row.conv_id] if r == "assistant")
         assert row.n_turns == len(talks[row.conv_id]) and row.loss_chars == len(loss)
     assert chat.unescape(chat.escape("<|<\\|<\\\\|")) == "<|<\\|<\\\\|"
+
+
+@pytest.fixture(scope="module")
+def page_trees(spark, sf001):
+    return html.fit_extractor(spark.read.parquet(f"{sf001}/pages.parquet"))
+
+
+# Made-up pages.
+PARAGRAPHS = ["The river rose over night, and by noon the lower fields were under water, as they had been in spring.",
+              "Nobody was hurt. The bridge stayed open, but two roads to the mill were closed until the evening."]
+
+
+@pytest.mark.parametrize("opening, closing", [("<article>", "</article>"), ('<div class="post">', "</div>"), ("", "")])
+@pytest.mark.parametrize("comments", ['<div class="comments">{}</div>', '<section class="comments"><div class="text">{}</div></section>',
+                                      '<div id="disqus_thread"><ul><li>{}</li></ul></div>'])
+@pytest.mark.parametrize("inside", [True, False])
+def test_reader_comments_are_no_main_text(page_trees, opening, closing, comments, inside):
+    reply = comments.format("<p>I live near the mill, and our cellar was full of water too. It took all day to pump it out.</p>")
+    main = "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
+    page = (f'<html><body class="comments-open"><nav><a href="/">Home</a></nav>{opening}<h1>High water</h1>{main}'
+            f"{reply + closing if inside else closing + reply}<footer>Legal notice</footer></body></html>")
+    assert html.main_texts([page], page_trees) == [" ".join(["High water", *PARAGRAPHS])]
+
+
+def test_text_straight_in_the_body_is_kept(page_trees):
+    page = f"<html><head><title>River</title></head><body><h1>High water</h1><p>{PARAGRAPHS[0]}<p>{PARAGRAPHS[1]}</body></html>"
+    assert html.main_texts([page], page_trees) == [" ".join(["High water", *PARAGRAPHS])]
+
+
+@pytest.mark.parametrize("part", ['<a b="', "<a b='\">", '<a b=">"', "<div>", "</p><div>", "<!-", "<script", "<p id="])
+def test_a_long_page_of_broken_markup_is_read_in_one_pass(page_trees, part):
+    import time
+
+    page, start = part * (1_000_000 // len(part)) + "</p>" * 50_000, time.process_time()
+    html.main_texts([page], page_trees)
+    assert time.process_time() - start < 30
+
+
+def test_an_open_quote_hides_no_text():
+    nodes = html.parse('<p title="a > b">one</p><p title="oops>two</p><p>three</p>')
+    assert [node.text for node in nodes if node.text] == ["one", "two", "three"]
