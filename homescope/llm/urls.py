@@ -57,7 +57,18 @@ def alias_links(pages: DataFrame, url_col: str = "url", html_col: str = "html")
              .when(to.startswith("/"), F.concat(site, to))
              .otherwise(F.concat(folder, F.when(folder.endswith("/") & (folder != F.concat(site, F.lit(""))), F.lit(""))
                                  .otherwise(F.lit("/")), to)))
-    return links.select("source", whole.alias("target"))
+    return links.select("source", _without_dots(whole).alias("target"))
+
+
+def _without_dots(url: Column) -> Column:
+    """``url`` with the steps ``.`` and ``..`` of its path taken; none leads above the host."""
+    site, rest = F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*", 0), F.regexp_extract(url, r"(?s)[?#].*$", 0)
+    steps = F.split(path_of(url), "/")
+    up = lambda taken: F.slice(taken, F.lit(1), F.greatest(F.size(taken) - 1, F.lit(1)))
+    taken = F.aggregate(steps, F.array().cast("array<string>"), lambda taken, step: F.when(
+        step == "..", up(taken)).when(step == ".", taken).otherwise(F.concat(taken, F.array(step))))
+    folder = F.when(F.element_at(steps, -1).isin(".", ".."), "/").otherwise("")
+    return F.when(url.rlike(r"/\.\.?(?:[/?#]|$)"), F.concat(site, F.array_join(taken, "/"), folder, rest)).otherwise(url)
 
 
 def _fitting_rules(places: DataFrame, rules: DataFrame) -> DataFrame:

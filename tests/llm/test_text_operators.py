@@ -1,6 +1,8 @@
 """Text operators against plain versions of themselves, on small tables with odd rows."""
 
+import datetime
 import os
+import re
 import zlib
 
 import numpy as np
@@ -183,8 +185,6 @@ def test_blocked_pages_block_their_aliases_unless_one_is_allowed(spark):
 
 
 def test_main_text_of_pages_equals_their_articles(spark, sf001):
-    import re
-
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     trees = html.fit_extractor(pages)
     for row in html.extract_main_text(pages.limit(50), trees).collect():
@@ -244,3 +244,40 @@ def test_a_long_page_of_broken_markup_is_read_in_one_pass(page_trees, part):
 def test_an_open_quote_hides_no_text():
     nodes = html.parse('<p title="a > b">one</p><p title="oops>two</p><p>three</p>')
     assert [node.text for node in nodes if node.text] == ["one", "two", "three"]
+
+
+def test_relative_links_are_resolved(spark):
+    # Made-up links: page, address in its canonical link, whole url.
+    rows = [("http://a.org/b/x", "../p", "http://a.org/p"), ("http://a.org/b/c/x?q", "./../../p?r=../s", "http://a.org/p?r=../s"),
+            ("http://a.org/b/x", "../../../p", "http://a.org/p"), ("http://a.org/b/c/x", "..", "http://a.org/b/"),
+            ("http://a.org", "p/./q", "http://a.org/p/q"), ("http://a.org/b/", "p..q", "http://a.org/b/p..q"),
+            ("http://a.org/b/x", "http://c.org/d/../e/", "http://c.org/e/")]
+    pages = spark.createDataFrame([(u, f'<link rel="canonical" href="{to}">') for u, to, _ in rows], "url string, html string")
+    assert [r.target for r in urls.alias_links(pages).collect()] == [whole for *_, whole in rows]
+
+
+def _is_account(value):
+    code = value.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
+
+
+def test_further_kinds_of_values_are_replaced_within_their_format(spark):
+    # Made-up personal data: the value and how its pseudonym must look.
+    rows = [("+65 6123 4567", r"\+65 \d{4} \d{4}"), ("+33 6 12 34 56 78", r"\+33 \d( \d\d){4}"), ("123-45-6789", r"\d{3}-\d\d-\d{4}"),
+            ("DE89370400440532013000", r"DE\d{20}"), ("GB29 NWBK 6016 1331 9268 19", r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d"),
+            ("12 March 1987", r"\d\d? [A-Z][a-z]+ \d{4}"), ("Mar 3rd, 1987", r"[A-Z][a-z]{2} \d\d?(st|nd|rd|th), \d{4}"),
+            ("ghp_abcdefghijklmnopqrstuvwxyz0123456789", r"ghp_[a-z]{26}\d{10}")]
+    same = ["666-45-6789", "123-00-6789", "DE88370400440532013000", "31 February 1987", "+65 12", "May 2019", "page 12 of 1987"]
+    pairs = [("Ann.B@Mail.example.com", "ann.b@mail.example.com"), ("1987-03-12", "1987-03-12"), ("+1 856 555 5105", "+1 (856) 555-5105")]
+    texts = [f"see {v}, then" for v, _ in rows] + same + [v for pair in pairs for v in pair] + ["12 March 1987"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = [r.text for r in pii.pseudonymise(table, "key").orderBy("doc_id").collect()]
+    for (value, look), text in zip(rows, new):
+        assert re.fullmatch(f"see {look}, then", text) and value not in text, (value, text)
+    assert all(_is_account(text[4:-6]) for text in new[3:5])
+    assert new[len(rows):len(rows) + len(same)] == same
+    linked = new[len(rows) + len(same):-1]
+    digits = lambda text: re.sub(r"\W", "", text)
+    assert all(digits(a) == digits(b) for a, b in zip(linked[::2], linked[1::2]))
+    day = datetime.date.fromisoformat(linked[2])
+    assert new[-1] == f"{day.day} {day:%B %Y}"
