@@ -222,7 +222,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     least = (kinds.select("kind", "id").join(roots, "kind").groupBy("root").agg(F.min("id").alias("least")))
     named = roots.join(least, "root").select("kind", "least")
     alone = kinds.select("kind", F.col("id").alias("own"))
-    return (sketches.select("id", "n", "kind").join(alone, "kind", "left").join(named, "kind", "left")
-            .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
-                    F.coalesce("least", "own", "id").alias("component_id"))
+    rows = sketches.select("id", "n", "kind")
+    # Rows without words have no kind; in a join they would all meet under one key.
+    found = (rows.where("kind IS NOT NULL").join(alone, "kind", "left").join(named, "kind", "left")
+             .select("id", "n", F.coalesce("least", "own", "id").alias("component_id")))
+    wordless = rows.where("kind IS NULL").select("id", "n", F.col("id").alias("component_id"))
+    return (found.union(wordless).select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), "component_id")
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))))

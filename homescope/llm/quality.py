@@ -20,6 +20,8 @@ from homescope.llm.expressions import once
 
 #: Share of each covariance replaced by the pooled diagonal, and the least variance of a statistic.
 SHRINKAGE, FLOOR = 0.1, 1e-4
+#: Length of the array that ``text_statistics`` gives.
+STATISTICS = 10
 
 
 def text_statistics(text: Column) -> Column:
@@ -64,13 +66,12 @@ class QuadraticDiscriminant:
 
 
 def fit_discriminant(rows: DataFrame, stats: str = "stats", label: str = "label",
-                     shrinkage: float = SHRINKAGE) -> QuadraticDiscriminant:
-    """Fit both classes on all ``rows``, in one aggregation of sums and products.
+                     shrinkage: float = SHRINKAGE, size: int = STATISTICS) -> QuadraticDiscriminant:
+    """Fit both classes on all ``rows``, in one aggregation of sums and products of their ``size`` statistics.
 
     Rows whose label is neither 0 nor 1 are ignored. A class without rows takes
     the mean and covariance of the other and a small prior.
     """
-    size = len(rows.select(stats).head()[0]) if not rows.isEmpty() else 1
     products = [(i, j) for i in range(size) for j in range(i + 1)]
     sums = rows.where(F.col(label).isin(0, 1)).groupBy(F.col(label).cast("int").alias("c")).agg(
         F.count(F.lit(1)), *[F.sum(F.col(stats)[i]) for i in range(size)],
@@ -106,7 +107,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) ->
 
     Scores use nothing but the text; null and empty texts are scored as empty
     ones. ``labels`` gives ``doc_id, quality``; rows held out do not train.
-    A document may have several labels or none.
+    A document may have several labels or none. Columns of ``docs`` with the
+    names of results are replaced.
     """
     known = labels.select("doc_id", F.col("quality").alias("label")).where(~held_out(F.col("doc_id"))).distinct()
     rows = docs.select("doc_id", text_statistics(F.col("text")).alias("stats")).join(known, "doc_id")
