@@ -8,6 +8,7 @@ returns a DataFrame, which ``run`` stores and reads back as the next one's
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from homescope.llm import minhash, packing, pii, quality
 from homescope.llm.jobs import pseudonym_key
@@ -18,9 +19,14 @@ LEAST_QUALITY = 0.5
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
-    scored = quality.score_quality(docs, read_table(spark, data_dir, "labels"))
-    return scored.where(scored["score"] >= LEAST_QUALITY).select(docs.columns)
+    """Drop the documents that the quality classifier rejects.
+
+    Null texts are judged as empty ones, and repeated rows alike. All columns
+    stay as they are, also one named ``score``.
+    """
+    whole = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    scored = quality.score_quality(whole, read_table(spark, data_dir, "labels"))
+    return scored.where(F.col("score") >= LEAST_QUALITY).select("row.*")
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,12 +40,12 @@ def keep_one_of_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by keyed pseudonyms of the same format."""
+    """Replace personal data by keyed pseudonyms of the same format. Rows, null and empty texts stay."""
     return pii.pseudonymise(docs, pseudonym_key(spark))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 4096."""
+    """Place every document's tokens in sequences of 4096. Null and empty texts hold an end mark only."""
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
