@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from homescope.functions import bands, text
 from homescope.operators import cleaning, features
+from homescope.operators.history import ScrapeStore, versions
 from homescope.operators.imputation import ListingImputer
 from homescope.operators.snapshot import SnapshotTable
 from homescope.session import work_path
@@ -212,6 +213,21 @@ def listing_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.current()
 
 
+def listing_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each listing: when it was valid, what changed and by how much the price did.
+
+    Scrapes are added to a store by calendar year, the latest first, as batches
+    may come in any order; the history is written as a table and read back.
+    """
+    listings = read_table(spark, data_dir, "listings")
+    store, table = ScrapeStore(spark, work_path(spark, "scrapes")), work_path(spark, "listing_history")
+    for (year,) in listings.select(F.year("scraped_at").alias("y")).distinct().orderBy(F.desc("y")).collect():
+        store.add(listings.where(F.year("scraped_at").eqNullSafe(F.lit(year))))
+    history = versions(listings.limit(0) if (scrapes := store.scrapes()) is None else scrapes)
+    history.write.mode("overwrite").parquet(table)
+    return spark.read.schema(history.schema).parquet(table)
+
+
 def listing_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every distinct listing row; write clean and quarantine tables.
 

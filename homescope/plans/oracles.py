@@ -722,3 +722,67 @@ ORACLES.update({
     "hourly_listing_views": HOURLY_LISTING_VIEWS_SQL,
     "hospital_name_extract": HOSPITAL_NAME_EXTRACT_SQL,
 })
+
+COMPARABLE_VALUATION_SQL = f"""
+WITH {CURRENT_LISTINGS},
+t AS (
+  SELECT listing_id, size_sqft, price, {CLEAN_TYPE} AS kind,
+         {MERCATOR}
+  FROM cur
+),
+near AS (
+  SELECT q.listing_id, i.price / i.size_sqft AS rate, sqrt(pow(q.x - i.x, 2) + pow(q.y - i.y, 2)) AS away
+  FROM t q JOIN t i ON q.kind = i.kind AND q.price IS NULL AND q.size_sqft > 0 AND i.price > 0 AND i.size_sqft > 0
+  WHERE q.x IS NOT NULL AND q.y IS NOT NULL AND i.x IS NOT NULL AND i.y IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY q.listing_id ORDER BY away, i.listing_id) <= 10
+),
+v AS (SELECT listing_id, count(*) AS comparables, median(rate) AS rate, max(away) AS farthest_m FROM near GROUP BY 1)
+SELECT listing_id, coalesce(comparables, 0) AS comparables, rate AS price_per_sqft, rate * size_sqft AS estimate, farthest_m
+FROM t LEFT JOIN v USING (listing_id) WHERE price IS NULL
+"""
+
+_COMPARED = """address available_unit_types built_year elevation floor_level furnishing lat listed_at lng num_baths num_beds planning_area price property_details_url property_name property_type size_sqft subzone tenure title total_num_units""".split()
+
+LISTING_VERSION_HISTORY_SQL = f"""
+WITH scrapes AS (
+  SELECT * FROM listings QUALIFY row_number() OVER (PARTITION BY listing_id, scraped_at) = 1
+),
+steps AS (
+  SELECT listing_id, scraped_at, price, price - lag(price) OVER w AS price_change, row_number() OVER w AS n,
+         list_filter([{", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in _COMPARED)}],
+                     lambda c: c IS NOT NULL) AS changed
+  FROM scrapes WINDOW w AS (PARTITION BY listing_id ORDER BY scraped_at)
+)
+SELECT listing_id, row_number() OVER v AS version, scraped_at AS valid_from, lead(scraped_at) OVER v AS valid_to, price,
+       price_change, CASE WHEN n = 1 THEN [] ELSE changed END AS changed
+FROM steps WHERE n = 1 OR len(changed) > 0
+WINDOW v AS (PARTITION BY listing_id ORDER BY scraped_at)
+"""
+
+
+def _drift_of(column: str, value: str, number: bool) -> str:
+    gap = ("max(abs(cum_a / nullif(all_a, 0) - cum_b / nullif(all_b, 0)))" if number
+           else "sum(abs(a / nullif(all_a, 0) - b / nullif(all_b, 0))) / 2")
+    unseen = "v < low OR v > high OR low IS NULL" if number else "a = 0"
+    return f"""
+SELECT '{column}' AS attribute,
+       (SELECT avg(CASE WHEN {value} IS NULL THEN 1.0 ELSE 0 END) FROM cur WHERE price > 0) AS missing_priced,
+       (SELECT avg(CASE WHEN {value} IS NULL THEN 1.0 ELSE 0 END) FROM cur WHERE price IS NULL) AS missing_unpriced,
+       {gap} AS distance, coalesce(sum(CASE WHEN {unseen} THEN b ELSE 0 END), 0)::BIGINT AS unseen
+FROM (SELECT *, sum(a) OVER (ORDER BY v) AS cum_a, sum(b) OVER (ORDER BY v) AS cum_b, sum(a) OVER () AS all_a,
+             sum(b) OVER () AS all_b, min(CASE WHEN a > 0 THEN v END) OVER () AS low, max(CASE WHEN a > 0 THEN v END) OVER () AS high
+      FROM (SELECT {value} AS v, count(*) FILTER (price > 0) AS a, count(*) FILTER (price IS NULL) AS b
+            FROM cur WHERE {value} IS NOT NULL AND (price > 0 OR price IS NULL) GROUP BY 1))"""
+
+
+SCORING_DRIFT_REPORT_SQL = f"WITH {CURRENT_LISTINGS}" + " UNION ALL ".join(
+    [_drift_of(c, f"CASE WHEN NOT isnan({c}) THEN {c} END", True)
+     for c in ("built_year", "num_beds", "num_baths", "size_sqft", "total_num_units", "lat", "lng")]
+    + [_drift_of("property_type", CLEAN_TYPE, False), _drift_of("tenure", CLEAN_TENURE, False),
+       _drift_of("subzone", "subzone", False), _drift_of("planning_area", "planning_area", False)])
+
+ORACLES.update({
+    "comparable_valuation": COMPARABLE_VALUATION_SQL,
+    "listing_version_history": LISTING_VERSION_HISTORY_SQL,
+    "scoring_drift_report": SCORING_DRIFT_REPORT_SQL,
+})

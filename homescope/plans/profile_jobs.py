@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from homescope.functions import bands, text
 from homescope.operators import profiling
+from homescope.operators.cleaning import clean_listing_text
+from homescope.operators.drift import drift
 from homescope.operators.neighbour_information import neighbour_information
+from homescope.session import checkpoint_root
 from homescope.sources.tables import read_current_listings, read_table
 
 NUMERIC_ATTRIBUTES = ["built_year", "num_beds", "num_baths", "size_sqft", "total_num_units", "price"]
@@ -50,3 +53,20 @@ def mutual_information_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = cur.withColumns({"property_type": text.clean_property_type(F.col("property_type")),
                            "tenure": text.clean_tenure(F.col("tenure"))})
     return neighbour_information(cur, MI_FEATURES, "price", "listing_id")
+
+
+DRIFT_NUMBERS = ["built_year", "num_beds", "num_baths", "size_sqft", "total_num_units", "lat", "lng"]
+DRIFT_TEXTS = ["property_type", "tenure", "subzone", "planning_area"]
+
+
+def scoring_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the listings still to be priced differ from the priced ones, attribute by attribute.
+
+    A model learns from priced listings only, so large distances and values it
+    has never seen warn that its prices will be less reliable.
+    """
+    cur = clean_listing_text(read_current_listings(spark, data_dir, DRIFT_NUMBERS + DRIFT_TEXTS + ["price"]))
+    groups = cur.where("price > 0 OR price IS NULL").withColumn("priced", F.col("price").isNotNull())
+    checkpoint_root(spark)
+    return drift(groups, "priced", DRIFT_NUMBERS, DRIFT_TEXTS).select(
+        "attribute", F.col("missing_a").alias("missing_priced"), F.col("missing_b").alias("missing_unpriced"), "distance", "unseen")
