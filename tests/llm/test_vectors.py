@@ -113,3 +113,18 @@ def test_links_found_by_searching_graphs_equal_brute_force(spark):
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(some)], "vec_id long, embedding array<double>")
     found = {r.vec_id: r.n_links for r in vectors.linked(table).collect()}
     assert [found[i] for i in range(len(some))] == near.tolist()
+
+
+def test_wide_beams_look_up_few_vectors_at_a_time(monkeypatch):
+    graph = vectors.NavigableGraph.build(_groups(np.random.default_rng(3)))
+    monkeypatch.setattr(vectors, "HELD", 20_000)
+    search, found = graph.search, []
+
+    def counted(queries, width):
+        ids, score = search(queries, width)
+        found.append(ids.size)
+        score[:, 1:] = -1  # so the beam widens to the whole graph
+        return ids, score
+    monkeypatch.setattr(graph, "search", counted)
+    assert vectors._audited_width(graph, 0.95) >= 6000
+    assert max(found) <= 20_000
