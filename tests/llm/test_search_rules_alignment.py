@@ -136,3 +136,17 @@ def test_lanes_meet_where_one_walk_would():
     assert ends_a[groups[:, 1] - 1].tolist() == np.intersect1d(ends_a, ends_b).tolist()
     assert ends_b[groups[:, 3] - 1].tolist() == np.intersect1d(ends_a, ends_b).tolist()
     assert len(links) == ((groups[:, 1] - groups[:, 0]) * (groups[:, 3] - groups[:, 2])).sum() == len(np.unique(links, axis=0))
+
+
+def test_forest_and_threshold_come_from_all_labelled_rows(spark):
+    # Made-up statistics: good rows near 0, and one bad row in ten that differs in one place.
+    rng = np.random.default_rng(6)
+    good = np.arange(21_000) % 10 > 0
+    stats = rng.uniform(0, 0.2, (len(good), 8))
+    stats[~good, 3] = rng.uniform(0.1, 1, (~good).sum())
+    labelled = spark.createDataFrame([(v.tolist(), int(q)) for v, q in zip(stats, good)], "stats array<double>, quality int")
+    forest, threshold = anomalies.fit_forest(labelled)
+    assert forest.paths.max() > 8 and anomalies.fit_forest(labelled.where("quality = 1")) == (None, float("inf"))
+    scores = forest.score(stats)
+    right = lambda cut: (scores[good] < cut).mean() + (scores[~good] >= cut).mean()
+    assert right(threshold) == pytest.approx(max(right(cut) for cut in np.unique(scores))) > 1.5
