@@ -47,23 +47,40 @@ def lowest_ids_per_profile(listings: DataFrame, cols: list[str], limit: int) ->
             .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= limit).drop("_rn"))
 
 
+def reachable_profiles(scored: DataFrame, key: str, k: int) -> DataFrame:
+    """The rows of ``key, pkey, n_ids, score`` whose listings can be among the ``k`` best of their ``key``.
+
+    Walking from the best score down, only score levels reached before ``k``
+    ids are collected can hold an answer.
+    """
+    upto = Window.partitionBy(key).orderBy(F.desc("score")).rangeBetween(Window.unboundedPreceding, 0)
+    level = Window.partitionBy(key, "score")
+    return (scored.withColumn("_before", F.sum("n_ids").over(upto) - F.sum("n_ids").over(level))
+            .where(F.col("_before") < k).select(key, "pkey", "score"))
+
+
 def preference_topn(requests: DataFrame, listings: DataFrame, max_n: int,
                     cols: list[str] = ATTRIBUTES) -> DataFrame:
     """Top ``n`` listings per request in the request's cluster, by cosine then id.
 
     ``requests``: ``request_id, n`` and the attribute columns (``cluster`` is
     the station's). ``listings``: ``listing_id`` and the attribute columns.
+    Requests for the same attributes share one ranking of ``max_n`` listings,
+    so each request costs only the rows it gets.
     """
     ids = lowest_ids_per_profile(listings.where(F.col("cluster").isNotNull()), cols, max_n)
-    profiles = ids.select("pkey", *cols).distinct()
-    req = requests.select("request_id", "n", *[F.col(c).alias("q_" + c) for c in cols])
-    prof = profiles.select("pkey", *[F.col(c).alias("l_" + c) for c in cols])
-    scored = (req.join(prof, F.col("q_cluster") == F.col("l_cluster"))
-              .select("request_id", "n", "pkey", cosine("q_", "l_", cols).alias("score")))
-    cand = scored.join(ids.select("pkey", "listing_id"), "pkey")
-    w = Window.partitionBy("request_id").orderBy(F.desc("score"), "listing_id")
-    return (cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("n"))
-            .select("request_id", F.col("rank").cast("int"), "listing_id", "score"))
+    profiles = ids.groupBy("pkey", *cols).agg(F.count(F.lit(1)).alias("n_ids"))
+    asked = requests.select(profile_key(cols).alias("qkey"), *[F.col(c).alias("q_" + c) for c in cols]).distinct()
+    prof = profiles.select("pkey", "n_ids", *[F.col(c).alias("l_" + c) for c in cols])
+    scored = (asked.join(prof, F.col("q_cluster") == F.col("l_cluster"))
+              .select("qkey", "pkey", "n_ids", cosine("q_", "l_", cols).alias("score")))
+    cand = reachable_profiles(scored, "qkey", max_n).join(ids.select("pkey", "listing_id"), "pkey")
+    w = Window.partitionBy("qkey").orderBy(F.desc("score"), "listing_id")
+    ranked = (cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= max_n)
+              .groupBy("qkey").agg(F.collect_list(F.struct("rank", "listing_id", "score")).alias("best")))
+    return (requests.select("request_id", "n", profile_key(cols).alias("qkey")).join(ranked, "qkey")
+            .select("request_id", "n", F.explode("best").alias("b")).where(F.col("b.rank") <= F.col("n"))
+            .select("request_id", F.col("b.rank").cast("int").alias("rank"), "b.listing_id", "b.score"))
 
 
 def _attribute_tokens(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -75,10 +92,8 @@ def top_similar_per_profile(listings: DataFrame, k: int, cols: list[str] = ATTRI
     """``(qkey, listing_id, score)``: the k most similar listings to each profile (ties: id).
 
     Profiles sharing at least one attribute value are paired by an equi-join
-    on attribute tokens and scored once per pair. Walking each profile's
-    candidates from the best score down, only score levels reached before k
-    ids are collected can hold an answer, so only those expand into their
-    (at most k lowest) listing ids. The k lowest ids overall are added as
+    on attribute tokens and scored once per pair. Only the profiles that can
+    hold an answer expand into their (at most k lowest) listing ids. The k lowest ids overall are added as
     candidates too, which covers places left to zero-score listings; they
     come from a top-k and travel as a bounded array.
     """
@@ -90,11 +105,7 @@ def top_similar_per_profile(listings: DataFrame, k: int, cols: list[str] = ATTRI
     lprof = profiles.select("pkey", "n_ids", *[F.col(c).alias("l_" + c) for c in cols])
     scored = (sharing.join(lprof, "pkey").join(q, "qkey")
               .select("qkey", "pkey", "n_ids", cosine("q_", "l_", cols).alias("score")))
-    upto = Window.partitionBy("qkey").orderBy(F.desc("score")).rangeBetween(Window.unboundedPreceding, 0)
-    level = Window.partitionBy("qkey", "score")
-    kept = (scored.withColumn("_before", F.sum("n_ids").over(upto) - F.sum("n_ids").over(level))
-            .where(F.col("_before") < k).select("qkey", "pkey", "score"))
-    shared = kept.join(ids.select("pkey", "listing_id"), "pkey").select("qkey", "listing_id", "score")
+    shared = reachable_profiles(scored, "qkey", k).join(ids.select("pkey", "listing_id"), "pkey").select("qkey", "listing_id", "score")
     lcols = ["listing_id"] + [F.col(c).alias("l_" + c) for c in cols]
     lowest = listings.select(*lcols).orderBy("listing_id").limit(k)
     lowest_arr = lowest.agg(F.collect_list(F.struct(*lowest.columns))).scalar()
