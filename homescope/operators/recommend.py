@@ -138,26 +138,33 @@ def history_recommend(history: DataFrame, listings: DataFrame, k: int = 10,
     candidate to everything a user viewed is
     ``sum over its attributes of W(user, attribute, value) / sqrt(n_c)``,
     where ``W`` adds ``1 / sqrt(n_v)`` over the user's viewed listings having
-    that value. ``W`` has one row per user and attribute value, so scoring is
-    linear in the candidates and no user is paired with all their views.
+    that value.
+
+    Views are first counted by user and profile. From there on all rows of a
+    user stay in one place: the top lists of the few profiles are sent to them,
+    and the weights of a user lie in one map an attribute, so neither candidates
+    nor attributes are shuffled.
     """
-    prof = listings.select("listing_id", *cols).withColumn("pkey", profile_key(cols))
-    viewed = history.join(prof, "listing_id")
-    totals = viewed.groupBy("user_id").agg(F.count(F.lit(1)).alias("total"))
-    weights = (viewed.select("user_id", (F.lit(1.0) / F.sqrt(_present(cols).cast("double"))).alias("w"),
-                             F.explode(_attribute_values(cols)).alias("av"))
-               .groupBy("user_id", "av").agg(F.sum("w").alias("w")))
+    prof = listings.select("listing_id", profile_key(cols).alias("pkey"))
+    seen = (history.join(prof, "listing_id").groupBy("user_id", "pkey").agg(F.count(F.lit(1)).alias("views"))
+            .repartition("user_id"))
     top = top_similar_per_profile(listings, k, cols)
-    cand = (viewed.select("user_id", F.col("pkey").alias("qkey")).distinct().join(top, "qkey")
+    profiles = listings.select(profile_key(cols).alias("pkey"), _present(cols).alias("n_v"),
+                               _attribute_values(cols).alias("avs")).distinct()
+    totals = seen.groupBy("user_id").agg(F.sum("views").alias("total"))
+    weights = (seen.join(F.broadcast(profiles), "pkey")
+               .select("user_id", (F.col("views") / F.sqrt(F.col("n_v").cast("double"))).alias("w"), F.explode("avs").alias("av"))
+               .groupBy("user_id", "av").agg(F.sum("w").alias("w"))
+               .groupBy("user_id").agg(*[F.map_from_entries(F.collect_list(
+                   F.when(F.col("av.attr") == c, F.struct("av.value", "w")))).alias("w_" + c) for c in cols]))
+    taken = top.select("listing_id").distinct().join(listings, "listing_id").select(
+        "listing_id", _present(cols).alias("n_c"), *[F.col(c).cast("string").alias("c_" + c) for c in cols])
+    cand = (seen.join(F.broadcast(top.select(F.col("qkey").alias("pkey"), "listing_id")), "pkey")
             .select("user_id", "listing_id").distinct())
-    cand_av = (cand.join(listings.select("listing_id", *cols), "listing_id")
-               .select("user_id", "listing_id", _present(cols).alias("n_c"),
-                       F.explode_outer(_attribute_values(cols)).alias("av")))
-    scored = (cand_av.join(weights, ["user_id", "av"], "left")
-              .groupBy("user_id", "listing_id", "n_c").agg(F.sum("w").alias("s"))
-              .join(totals, "user_id"))
+    scored = cand.join(F.broadcast(taken), "listing_id").join(totals, "user_id").join(weights, "user_id", "left")
+    found = sum((F.coalesce(F.col("w_" + c)[F.col("c_" + c)], F.lit(0.0)) for c in cols), F.lit(0.0))
     score = F.when(F.col("n_c") == 0, F.lit(0.0)).otherwise(
-        F.coalesce(F.col("s"), F.lit(0.0)) / F.sqrt(F.col("n_c").cast("double")) / F.col("total"))
+        found / F.sqrt(F.col("n_c").cast("double")) / F.col("total"))
     return scored.select("user_id", "listing_id", score.alias("score"))
 
 

@@ -20,3 +20,14 @@ def test_like_requests_share_one_ranking(spark):
     assert not re.search(r"(Window|Sort) .*request_id", _plan(found))
     ranked = {(r.request_id, r["rank"]): r.listing_id for r in found.collect()}
     assert ranked == {(1, 1): 1, (1, 2): 3} | {(2, k + 1): i for k, i in enumerate((1, 3, 5, 7, 0, 2))}
+
+
+def test_candidates_are_scored_without_a_join_by_attribute(spark):
+    listings = spark.createDataFrame([(1, "sale", None, None, None, 1), (2, "sale", "low", None, None, 1), (3, None, None, None, None, None)],
+                                     "listing_id long, " + ATTRS)
+    history = spark.createDataFrame([(5, 1), (5, 2), (6, 3)], "user_id long, listing_id long")
+    found = recommend.history_recommend(history, listings, 2)
+    assert not re.search(r"Join \[user_id#\d+L?, av#", _plan(found))
+    scores = {(r.user_id, r.listing_id): round(r.score, 4) for r in found.collect()}
+    both = round((1 + 2 / 6 ** 0.5) / 2, 4)
+    assert scores == {(5, 1): both, (5, 2): both, (6, 1): 0.0, (6, 2): 0.0}
