@@ -25,9 +25,14 @@ EVENT_COLUMNS = [f.name for f in PAGE_VIEWS.fields]
 _DELIVERY_ORDER = ["ingested_at", *[c for c in EVENT_COLUMNS if c not in ("event_id", "ingested_at")]]
 
 
-def read_event_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
-    """A stream over Parquet event files (a folder, a glob or a single file)."""
-    reader = spark.readStream.schema(PAGE_VIEWS).option("maxFilesPerTrigger", max_files)
+def read_event_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A stream over Parquet event files (a folder, a glob or a single file).
+
+    All files that are there form one batch: each batch is compared with the
+    whole table, and files may cover the same hours, which a watermark taken
+    after some of them would close too early.
+    """
+    reader = spark.readStream.schema(PAGE_VIEWS)
     if path.endswith("/batch=*"):
         return reader.option("basePath", path[: -len("/batch=*")]).parquet(path)
     if path.endswith(".parquet"):
