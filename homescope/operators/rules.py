@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from homescope.session import checkpoint_root
+
 
 def _subsets(items: Column, size: int) -> Column:
     """All sorted ``size``-subsets of a sorted, distinct array, as an array of arrays."""
@@ -50,8 +52,11 @@ def association_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     """Every antecedent/consequent split of frequent sets of 2+ items with enough confidence.
 
     Frequent sets are closed under subsets, so the supports of both sides are
-    found among them by an equi-join on the item array.
+    found among them by an equi-join on the item array. The sets are few, so
+    they are stored once rather than counted for each side.
     """
+    checkpoint_root(itemsets.sparkSession)
+    itemsets = itemsets.checkpoint()
     sets = itemsets.where(F.size("items") >= 2)
     n = F.size(F.col("items"))
     # Each non-empty proper subset is encoded by a bit mask over positions.
@@ -79,12 +84,13 @@ def match_rules(user_tokens: DataFrame, rules: DataFrame, min_lift: float = 0.2)
     """``(user_id, antecedent, consequent, lift)``: 2 -> 1 rules sharing a token with a user.
 
     ``user_tokens``: distinct ``(user_id, token)``. Rules are exploded by
-    antecedent item and equi-joined on the token.
+    antecedent item and equi-joined on the token. They come from frequent sets,
+    so there are few, and they are what is sent to the users' tokens.
     """
     r = (rules.where((F.size("antecedent") == 2) & (F.size("consequent") == 1) & (F.col("lift") > min_lift))
          .select("antecedent", "consequent", "lift"))
     by_item = r.select("antecedent", "consequent", "lift", F.explode("antecedent").alias("token"))
-    return (user_tokens.join(by_item, "token")
+    return (user_tokens.join(F.broadcast(by_item), "token")
             .select("user_id", "antecedent", "consequent", "lift").distinct())
 
 

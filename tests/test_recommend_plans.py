@@ -3,6 +3,7 @@
 import re
 
 from homescope.operators import recommend
+from homescope.plans import recommend_jobs
 
 ATTRS = "sales_type string, price_cat string, size_cat string, lease_cat string, cluster int"
 
@@ -31,3 +32,9 @@ def test_candidates_are_scored_without_a_join_by_attribute(spark):
     scores = {(r.user_id, r.listing_id): round(r.score, 4) for r in found.collect()}
     both = round((1 + 2 / 6 ** 0.5) / 2, 4)
     assert scores == {(5, 1): both, (5, 2): both, (6, 1): 0.0, (6, 2): 0.0}
+
+
+def test_rules_are_sent_to_listings_and_users_not_the_other_way(spark, sf001):
+    for job in (recommend_jobs.match_rules,):
+        sent = re.findall(r"BroadcastExchange HashedRelationBroadcastMode\(List\(input\[0, (\w+)", _plan(job(spark, sf001)))
+        assert sent and "bigint" not in sent
