@@ -103,16 +103,16 @@ def rule_recommend(matched: DataFrame, baskets: DataFrame, k: int = 10) -> DataF
     exact while no rule fans out to all its listings.
     """
     rules = matched.select("antecedent", "consequent").distinct().withColumn(
-        "rule_items", F.array_sort(F.array_union("antecedent", "consequent")))
-    rule_tok = rules.select("antecedent", "consequent", "rule_items", F.explode("rule_items").alias("token"))
-    basket_tok = baskets.select("listing_id", F.explode("items").alias("token"))
-    hits = (basket_tok.join(rule_tok, "token")
-            .groupBy("listing_id", "antecedent", "consequent", "rule_items").agg(F.count(F.lit(1)).alias("h"))
-            .where(F.col("h") == F.size("rule_items")))
+        "rule_items", F.array_distinct(F.array_union("antecedent", "consequent")))
+    # Rules are few: they go to the baskets, by one of their items, and the baskets stay where they are.
+    by_item = rules.withColumn("token", F.col("rule_items")[0])
+    has_all = F.size(F.array_except("rule_items", "items")) == 0
+    hits = (baskets.select("listing_id", "items", F.explode(F.array_distinct("items")).alias("token"))
+            .join(F.broadcast(by_item), "token").where(has_all))
     w_rule = Window.partitionBy("antecedent", "consequent").orderBy("listing_id")
     firsts = (hits.withColumn("_rn", F.row_number().over(w_rule)).where(F.col("_rn") <= k)
               .select("antecedent", "consequent", "listing_id"))
-    per_user = (matched.join(firsts, ["antecedent", "consequent"])
+    per_user = (matched.join(F.broadcast(firsts), ["antecedent", "consequent"])
                 .groupBy("user_id", "listing_id").agg(F.max("lift").alias("best_lift")))
     w_user = Window.partitionBy("user_id").orderBy("listing_id")
     return (per_user.withColumn("_rn", F.row_number().over(w_user)).where(F.col("_rn") <= k)

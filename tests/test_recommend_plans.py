@@ -2,7 +2,7 @@
 
 import re
 
-from homescope.operators import recommend
+from homescope.operators import recommend, rules
 from homescope.plans import recommend_jobs
 
 ATTRS = "sales_type string, price_cat string, size_cat string, lease_cat string, cluster int"
@@ -35,6 +35,16 @@ def test_candidates_are_scored_without_a_join_by_attribute(spark):
 
 
 def test_rules_are_sent_to_listings_and_users_not_the_other_way(spark, sf001):
-    for job in (recommend_jobs.match_rules,):
+    for job in (recommend_jobs.match_rules, recommend_jobs.rule_recommend):
         sent = re.findall(r"BroadcastExchange HashedRelationBroadcastMode\(List\(input\[0, (\w+)", _plan(job(spark, sf001)))
         assert sent and "bigint" not in sent
+
+
+def test_a_rule_recommends_the_first_listings_with_all_its_items(spark):
+    baskets = spark.createDataFrame([(i, ["a", "b", "c"] if i % 2 else ["a", "b"]) for i in range(8)] + [(9, [])],
+                                    "listing_id long, items array<string>")
+    matched = spark.createDataFrame([(1, ["a", "b"], ["c"], 2.0), (1, ["b", "c"], ["a"], 3.0), (2, ["a", "b"], ["c"], 2.0),
+                                     (3, ["a", "b"], ["d"], 2.0)],
+                                    "user_id long, antecedent array<string>, consequent array<string>, lift double")
+    found = rules.rule_recommend(matched, baskets, 2).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 3.0), (1, 3, 3.0), (2, 1, 2.0), (2, 3, 2.0)]
