@@ -37,6 +37,23 @@ def starting_centres(x: np.ndarray, weight: np.ndarray, most: int, seed: int = 0
     return x[chosen]
 
 
+def settled_start(x: np.ndarray, weight: np.ndarray, k: int, seed: int, draws: int) -> np.ndarray:
+    """The best of several draws of up to ``k`` starting centres, each settled on these points."""
+    found = []
+    for draw in range(draws):
+        centres, least = starting_centres(x, weight, k, seed + draw), np.inf
+        while True:
+            mine, distance = _nearest(x, centres)
+            cost = float((distance * weight).sum())
+            if cost >= least:
+                break
+            size = np.bincount(mine, weight, len(centres))
+            means = np.stack([np.bincount(mine, weight * c, len(centres)) for c in x.T], 1) / np.maximum(size, 1)[:, None]
+            least, centres = cost, np.where(size[:, None] > 0, means, centres)
+        found.append((cost, centres))
+    return min(found, key=lambda f: f[0])[1]
+
+
 def kmeans_curve(points: DataFrame, sizes: list[int], seed: int = 0) -> dict[int, np.ndarray]:
     """Settled centres for every number of clusters in ``sizes`` that ``points`` (``x, y, n``, distinct) allow.
 

@@ -4,9 +4,10 @@ import csv
 import datetime
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from homescope.operators import cluster_curve, features
+from homescope.operators import cluster_curve, clustering, features
 from homescope.operators.imputation import ListingImputer
 from homescope.plans import model_jobs
 from homescope.sources.csv_io import read_indexed_csv
@@ -82,3 +83,16 @@ def test_curve_settles_and_scores_like_all_pairs(spark):
         other = mean.min(1)
         assert abs(((other - own) / np.maximum(other, own)).mean() - scores[k]) < 0.01
     assert cluster_curve.kmeans_curve(points.where(F.lit(False)), [2]) == {}
+
+
+def test_kmeans_needs_few_steps_over_all_points(spark, monkeypatch):
+    places = np.random.default_rng(5).normal(size=(600, 2)) + np.repeat([[0, 0], [30, 0], [0, 30]], 200, axis=0)
+    points = spark.createDataFrame(places.tolist(), "a double, b double").persist()
+    steps, assign = [], clustering.assign
+    monkeypatch.setattr(clustering, "assign", lambda *a: steps.append(a[-1]) or assign(*a))
+    centres, cost = clustering.kmeans(points, ["a", "b"], 3, restarts=3)
+    points.unpersist()
+    means = places.reshape(3, 200, 2).mean(1)
+    assert steps.count("_d2") <= 3
+    assert np.array(sorted(c for _, c in centres)) == pytest.approx(np.array(sorted(means.tolist())))
+    assert cost == pytest.approx(((places.reshape(3, 200, 2) - means[:, None]) ** 2).sum())
