@@ -169,9 +169,26 @@ def history_recommend(history: DataFrame, listings: DataFrame, k: int = 10,
 
 
 KNN_CELL_SIDES = (50.0, 200.0, 800.0, 3200.0, 12800.0, 51200.0)
+#: Narrower cells for many items, and how many items an item should find around it in the first cells.
+NARROW_SIDES, FIRST_CANDIDATES = (12.5, 3.125, 0.78125, 0.1953125), 500
 _OFFSETS2 = list(itertools.product((-1, 0, 1), repeat=2))
 
 
+def _narrow_sides(items: DataFrame, grid: tuple[str, str], part: list[str]) -> list[float]:
+    """The ``NARROW_SIDES`` to begin with, ascending, so that few items are compared however many there are."""
+    side = F.explode(F.array(*[F.lit(s) for s in (KNN_CELL_SIDES[0], *NARROW_SIDES)])).alias("side")
+    cells = items.select(*part, *grid, side).groupBy("side", *part, *[F.floor(F.col(g) / F.col("side")) for g in grid]).count()
+    n = F.col("count").cast("double")
+    # An item shares its own cell with this many on average; nine cells are searched.
+    found = {r[0]: 9 * r[1] for r in cells.groupBy("side").agg(F.sum(n * n) / F.sum(n)).collect()}
+    sides = []
+    for wider, narrow in zip((KNN_CELL_SIDES[0], *NARROW_SIDES), NARROW_SIDES):
+        if found.get(wider, 0) <= FIRST_CANDIDATES:
+            break
+        sides.insert(0, narrow)
+    return sides
+
+
 def knn(queries: DataFrame, items: DataFrame, features: list[str], grid: tuple[str, str], k: int,
         part: list[str] | None = None, cell_sides: tuple[float, ...] = KNN_CELL_SIDES,
         exact: bool = True) -> DataFrame:
@@ -183,7 +200,7 @@ def knn(queries: DataFrame, items: DataFrame, features: list[str], grid: tuple[s
     cells over the two ``grid`` features: an item outside the block differs
     by at least a cell side in one of them, so a query whose k-th candidate
     lies closer than the side is answered exactly. Others retry with a larger
-    cell. With ``exact`` a last pass compares the remaining queries with every
+    cell. The more items there are, the narrower are the first cells. With ``exact`` a last pass compares the remaining queries with every
     item of their partition; without it they keep the best found so far.
     Returns ``(qid, rank, iid, distance)``.
     """
@@ -198,7 +215,7 @@ def knn(queries: DataFrame, items: DataFrame, features: list[str], grid: tuple[s
     done: list[DataFrame] = []
     # The last cell side is wider than any feature range, so its 3 x 3 block
     # holds every item of the partition: the remaining queries are answered exactly.
-    sides = list(cell_sides) + ([1e15] if exact else [])
+    sides = _narrow_sides(vec_items, grid, part) + list(cell_sides) + ([1e15] if exact else [])
     w_q = Window.partitionBy("qid").orderBy("distance", "iid")
     for level, side in enumerate(sides):
         last = level == len(sides) - 1
@@ -215,9 +232,9 @@ def knn(queries: DataFrame, items: DataFrame, features: list[str], grid: tuple[s
         if last:
             finished = top.checkpoint()
         else:
-            stats = top.groupBy("qid").agg(F.count(F.lit(1)).alias("_n"), F.max("distance").alias("_far"))
-            ok = stats.where((F.col("_n") == k) & (F.col("_far") < side)).select("qid")
-            finished = top.join(ok, "qid", "left_semi").checkpoint()
+            of_query = Window.partitionBy("qid")
+            finished = (top.withColumns({"_n": F.count(F.lit(1)).over(of_query), "_far": F.max("distance").over(of_query)})
+                        .where((F.col("_n") == k) & (F.col("_far") < side)).drop("_n", "_far").checkpoint())
         done.append(finished)
         if last:
             break
