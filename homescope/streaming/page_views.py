@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from homescope.functions import text
 from homescope.sources.tables import PAGE_VIEWS, read_if_present
@@ -84,6 +85,22 @@ def countable_views(events: DataFrame, lateness_hours: int) -> DataFrame:
                   .where(F.col("ingested_at") <= limit))
 
 
+def start_with_state(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream that keeps state, in at most as many partitions as the cluster has cores.
+
+    Every partition of every stateful step writes files in every batch, also in
+    one without rows. A stream takes its settings when it starts, so the
+    session's own are put back at once; a restart keeps the number of its checkpoint.
+    """
+    name = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(configured), spark.sparkContext.defaultParallelism)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(name, configured)
+
+
 def hourly_views(spark: SparkSession, source: str, sink: str, checkpoint: str,
                  lateness_hours: int = 2) -> float | None:
     """Run the hourly count stream; returns the final watermark (epoch seconds) or None.
@@ -102,8 +119,8 @@ def hourly_views(spark: SparkSession, source: str, sink: str, checkpoint: str,
     counts = (views.groupBy(F.window("event_time", "1 hour").alias("w"), "listing_id")
               .agg(F.count(F.lit(1)).alias("views"))
               .select("listing_id", F.col("w.start").cast("timestamp_ntz").alias("hour_start"), "views"))
-    query = (counts.writeStream.outputMode("append").format("parquet").option("path", sink)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query = start_with_state(spark, counts.writeStream.outputMode("append").format("parquet").option("path", sink)
+                             .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     query.awaitTermination()
     progress = query.lastProgress or {}
     mark = (progress.get("eventTime") or {}).get("watermark")

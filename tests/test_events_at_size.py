@@ -38,6 +38,17 @@ def test_no_hour_closes_before_all_waiting_files_are_read(spark, files):
     assert len(closed) > 10 and [r.views for r in found] == [2] * len(closed)
 
 
+def test_state_has_no_more_partitions_than_cores(spark, files):
+    name = "spark.sql.shuffle.partitions"
+    before, cores = spark.conf.get(name), spark.sparkContext.defaultParallelism
+    spark.conf.set(name, str(3 * cores))
+    page_views.hourly_views(spark, f"{files}/source", f"{files}/sink", f"{files}/counted")
+    after = spark.conf.get(name)
+    spark.conf.set(name, before)
+    assert after == str(3 * cores)
+    assert len([d for d in os.listdir(f"{files}/counted/state/0") if d.isdigit()]) == cores
+
+
 def test_only_much_viewed_listings_are_estimated(spark, tmp_path):
     rows = [(k, k, k % 3, 0) for k in range(9000)]
     _views(spark, rows + rows[:50]).write.parquet(f"{tmp_path}/page_views.parquet")
