@@ -6,6 +6,7 @@ points for all numbers of clusters that have not settled yet.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 #: Points from which starting centres are drawn; the steps that follow use all of them.
 START_POINTS = 20_000
+#: Cells into which points are first summed up, parts into which the side of a cell is cut, and points that are looked at singly.
+CELLS, PARTS, SINGLE_POINTS = 4096, 8, 20_000
 #: Map cells compared with all others at a time.
 CELL_ROWS = 256
 
@@ -37,21 +40,89 @@ def starting_centres(x: np.ndarray, weight: np.ndarray, most: int, seed: int = 0
     return x[chosen]
 
 
+def settle(x: np.ndarray, weight: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
+    """Lloyd steps on weighted points until the cost no longer falls: the cost and the centres."""
+    least = np.inf
+    while True:
+        mine, distance = _nearest(x, centres)
+        cost = float((distance * weight).sum())
+        if not cost < least:
+            return cost, centres
+        size = np.bincount(mine, weight, len(centres))
+        means = np.stack([np.bincount(mine, weight * c, len(centres)) for c in x.T], 1) / np.maximum(size, 1)[:, None]
+        least, centres = cost, np.where(size[:, None] > 0, means, centres)
+
+
 def settled_start(x: np.ndarray, weight: np.ndarray, k: int, seed: int, draws: int) -> np.ndarray:
     """The best of several draws of up to ``k`` starting centres, each settled on these points."""
-    found = []
-    for draw in range(draws):
-        centres, least = starting_centres(x, weight, k, seed + draw), np.inf
-        while True:
-            mine, distance = _nearest(x, centres)
-            cost = float((distance * weight).sum())
-            if cost >= least:
-                break
-            size = np.bincount(mine, weight, len(centres))
-            means = np.stack([np.bincount(mine, weight * c, len(centres)) for c in x.T], 1) / np.maximum(size, 1)[:, None]
-            least, centres = cost, np.where(size[:, None] > 0, means, centres)
-        found.append((cost, centres))
-    return min(found, key=lambda f: f[0])[1]
+    return min((settle(x, weight, starting_centres(x, weight, k, seed + draw)) for draw in range(draws)), key=lambda f: f[0])[1]
+
+
+def _summary(points: DataFrame, low: list[float], side: float, cut: np.ndarray | None = None) -> np.ndarray:
+    """Points (``x, y``) summed up in cells: ``level, column, row, n``, both means, both least and both greatest values.
+
+    Cells of level 0 have this ``side``, and those of the next level are ``PARTS`` times
+    as narrow. With ``cut``, the parts of those cells, or their single points if they hold few.
+    """
+    at = lambda level: [F.floor((F.col(c) - F.lit(o)) / F.lit(side / PARTS ** level)).cast("double") for c, o in zip("xy", low)]
+    if cut is None:
+        cells = points.select(F.lit(0).alias("level"), *at(0), "x", "y").toDF("level", "i", "j", "x", "y")
+    else:
+        single, parts = cut[:, 3].sum() <= SINGLE_POINTS, []
+        for level in np.unique(cut[:, 0]).astype(int).tolist():
+            wide = points.sparkSession.createDataFrame(cut[cut[:, 0] == level, 1:3].tolist(), "i double, j double")
+            mine = points.select(*at(level), "x", "y").toDF("i", "j", "x", "y").join(F.broadcast(wide), ["i", "j"], "left_semi")
+            parts.append(mine.select(F.lit(level + 1), *(["x", "y"] if single else at(level + 1)), "x", "y")
+                         .toDF("level", "i", "j", "x", "y"))
+        cells = functools.reduce(DataFrame.union, parts)
+    found = cells.groupBy("level", "i", "j").agg(F.count(F.lit(1)), *[f(c) for f in (F.avg, F.min, F.max) for c in ("x", "y")])
+    return np.array(found.collect(), float).reshape(-1, 10)
+
+
+def _wide(cells: np.ndarray) -> np.ndarray:
+    """Whether a cell holds points at different places."""
+    width = cells[:, 8:10] - cells[:, 6:8]
+    return (width > 0).any(1) & np.isfinite(width).all(1)
+
+
+def _crossed(cells: np.ndarray, centres: np.ndarray, margin: float = 0.0) -> np.ndarray:
+    """Whether the points of a cell, with a ``margin`` of so many widths around it, may be nearest to different centres."""
+    mine, _ = _nearest(cells[:, 4:6], centres)
+    border = margin * (cells[:, 8:10] - cells[:, 6:8])
+    box = np.concatenate([cells[:, 6:8] - border, cells[:, 8:10] + border], 1)
+    crossed = np.zeros(len(cells), bool)
+    for x in (0, 2):
+        for y in (1, 3):
+            distance = ((box[:, None, [x, y]] - centres) ** 2).sum(2)
+            own = distance[np.arange(len(cells)), mine].copy()
+            distance[np.arange(len(cells)), mine] = np.inf
+            crossed |= distance.min(1) <= own
+    return crossed & _wide(cells)
+
+
+def settled_curve(points: DataFrame, sizes: list[int], seed: int = 0, draws: int = 3) -> dict[int, np.ndarray]:
+    """Centres for every number of clusters in ``sizes``, settled on all ``points`` (``x, y``).
+
+    Points are summed up in cells, narrower where there are many, and Lloyd steps move whole cells. A cell
+    that a border between clusters crosses is cut into smaller ones, until every cell
+    lies in one cluster: then each centre is the mean of the points nearest to it. So the
+    table is read once for each width of cells, not in every step.
+    """
+    low_x, low_y, high_x, high_y = points.agg(F.min("x"), F.min("y"), F.max("x"), F.max("y")).first()
+    if low_x is None:
+        return {}
+    low, spans = [low_x, low_y], [high_x - low_x, high_y - low_y]
+    side = max(max(spans) / CELLS, (spans[0] * spans[1] / CELLS) ** 0.5) or 1.0
+    cells = _summary(points, low, side)
+    refined = lambda cut: np.concatenate([cells[~cut], _summary(points, low, side, cells[cut])])
+    while (full := _wide(cells) & (cells[:, 3] > 4 * cells[:, 3].sum() / CELLS)).any():
+        cells = refined(full)
+    centres = {k: settled_start(cells[:, 4:6], cells[:, 3], k, seed, draws) for k in sizes}
+    while any(_crossed(cells, c).any() for c in centres.values()):
+        # Borders move a little when cells are cut, so those beside them are cut too.
+        cells = refined(np.any([_crossed(cells, c, 2.0) for c in centres.values()], 0))
+        centres = {k: settle(cells[:, 4:6], cells[:, 3], c)[1] for k, c in centres.items()}
+    return centres
 
 
 def kmeans_curve(points: DataFrame, sizes: list[int], seed: int = 0) -> dict[int, np.ndarray]:

@@ -103,6 +103,12 @@ def total_variance_cost(points: DataFrame, cols: list[str]) -> float:
     return float(row["n"]) * sum(float(row[c] or 0.0) for c in cols)
 
 
+def costs(points: DataFrame, cols: list[str], models: list[list[list[float]]]) -> list[float]:
+    """Total squared distance of the points to the nearest centre of each model, in one pass."""
+    nearest = lambda centres: F.array_min(F.array(*[_sqdist(cols, c) for c in centres]))
+    return [float(v or 0.0) for v in points.agg(*[F.sum(nearest(m)).alias(f"c{i}") for i, m in enumerate(models)]).first()]
+
+
 def covariance_matrix(df: DataFrame, cols: list[str]) -> tuple[np.ndarray, np.ndarray, int]:
     """(means, sample covariance, n) in one aggregation pass (d x d is bounded by the column count)."""
     aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]

@@ -71,9 +71,9 @@ def elbow_curve(spark: SparkSession, data_dir: str, k_max: int = 9, seed: int =
     cols = ["size_sqft", "price"]
     pts = _price_size_points(spark, data_dir).select(*cols).persist()
     rows = [(1, clustering.total_variance_cost(pts, cols))]
-    for k in range(2, k_max + 1):
-        _, cost = clustering.kmeans(pts, cols, k, seed=seed)
-        rows.append((k, cost))
+    centres = cluster_curve.settled_curve(pts.toDF("x", "y"), list(range(2, k_max + 1)), seed)
+    if centres:
+        rows += zip(centres, clustering.costs(pts, cols, [c.tolist() for c in centres.values()]))
     pts.unpersist()
     return spark.createDataFrame(rows, "k int, wcss double")
 
