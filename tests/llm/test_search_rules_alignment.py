@@ -149,4 +149,4 @@ def test_forest_and_threshold_come_from_all_labelled_rows(spark):
     assert forest.paths.max() > 8 and anomalies.fit_forest(labelled.where("quality = 1")) == (None, float("inf"))
     scores = forest.score(stats)
     right = lambda cut: (scores[good] < cut).mean() + (scores[~good] >= cut).mean()
-    assert right(threshold) == pytest.approx(max(right(cut) for cut in np.unique(scores))) > 1.5
+    assert 1.5 < right(threshold) == pytest.approx(max(right(cut) for cut in np.unique(scores)))
